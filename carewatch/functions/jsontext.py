@@ -60,3 +60,12 @@ def field_text_array(parsed: Column, path: str) -> Column:
     """The array at a JSON path with each element as text (nulls kept), or
     null when the value there is absent or not an array."""
     return F.try_variant_get(parsed, path, "array<string>")
+
+
+def top_level_fields(parsed: Column) -> Column:
+    """Top-level fields of an object as a text map, JSON nulls dropped.
+
+    Values are as in ``field_text``; a repeated field keeps its last value.
+    """
+    return F.map_filter(F.try_variant_get(parsed, "$", "map<string,string>"),
+                        lambda k, v: v.isNotNull())

@@ -17,11 +17,12 @@ from carewatch.functions import jsontext
 DECODED_COLUMNS = ["seq", "arrival_ts", "device_id", "app_id", "msg_type", "device_time", "card_ids"]
 
 
-def classify(uplinks: DataFrame) -> DataFrame:
+def classify(uplinks: DataFrame, with_attributes: bool = False) -> DataFrame:
     """Every log row with its decoded fields and ``reason`` (null when decodable).
 
     Reasons, first that applies: 'null', 'not_json', 'not_object',
-    'no_deveui', 'no_appid'.
+    'no_deveui', 'no_appid'. With ``with_attributes`` an ``attributes``
+    column holds the top-level fields as a text map, from the same parse.
     """
     parsed = uplinks.select("seq", "arrival_ts", "value",
                             jsontext.parse_json(F.col("value")).alias("doc"))
@@ -41,27 +42,39 @@ def classify(uplinks: DataFrame) -> DataFrame:
         jsontext.field_text(F.col("doc"), "$.dataDecode.type").alias("msg_type"),
         jsontext.field_text(F.col("doc"), "$.timestamp").alias("device_time"),
         jsontext.field_text_array(F.col("doc"), "$.dataDecode.values.ids").alias("card_ids"),
+        *([jsontext.top_level_fields(F.col("doc")).alias("attributes")] if with_attributes else []),
     )
 
 
+def classified_positions(uplinks: DataFrame, with_attributes: bool = False) -> DataFrame:
+    """``classify`` output with one row per log position.
+
+    The raw text is kept for rejected rows only, so the de-duplicating
+    shuffle stays narrow. Filtering happens after this aggregate, which
+    keeps Catalyst from pushing the reason test below the parse and
+    repeating the parse in it.
+    """
+    rows = (classify(uplinks, with_attributes)
+            .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+    return rows.dropDuplicates(["seq"])
+
+
 def decoded_messages(uplinks: DataFrame) -> DataFrame:
     """One typed message per decodable log position.
 
     Columns: seq, arrival_ts, device_id (lower-cased), app_id, msg_type,
     device_time (text, not parsed), card_ids (array of text).
     """
-    return (classify(uplinks)
+    return (classified_positions(uplinks)
             .where(F.col("reason").isNull())
-            .select(*DECODED_COLUMNS)
-            .dropDuplicates(["seq"]))
+            .select(*DECODED_COLUMNS))
 
 
 def rejected_messages(uplinks: DataFrame) -> DataFrame:
     """One row per undecodable log position: seq, arrival_ts, reason, value."""
-    return (classify(uplinks)
+    return (classified_positions(uplinks)
             .where(F.col("reason").isNotNull())
-            .select("seq", "arrival_ts", "reason", "value")
-            .dropDuplicates(["seq"]))
+            .select("seq", "arrival_ts", "reason", "value"))
 
 
 def message_attributes(uplinks: DataFrame) -> DataFrame:
@@ -72,11 +85,5 @@ def message_attributes(uplinks: DataFrame) -> DataFrame:
     text, objects and arrays compact JSON. A repeated field keeps its last
     value.
     """
-    kept = (classify(uplinks).where(F.col("reason").isNull())
-            .select("seq", "value").dropDuplicates(["seq"]))
-    fields = kept.select(
-        "seq",
-        F.explode(F.map_filter(
-            F.try_variant_get(F.try_parse_json(F.col("value")), "$", "map<string,string>"),
-            lambda k, v: v.isNotNull())).alias("attr_key", "attr_value"))
-    return fields
+    kept = classified_positions(uplinks, with_attributes=True).where(F.col("reason").isNull())
+    return kept.select("seq", F.explode("attributes").alias("attr_key", "attr_value"))

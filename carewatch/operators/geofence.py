@@ -16,12 +16,12 @@ time (whole seconds), then log position, then zone:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewatch.functions.timecols import (bucket, device_time_reason, device_timestamp,
                                           seconds_text, whole_seconds)
-from carewatch.operators.ordered import neighbour, prior_batches_max
+from carewatch.operators.ordered import neighbour
 
 # Application id of card readers and the message type of a positioning message.
 FENCE_APP = "APP_FENCE"
@@ -90,14 +90,34 @@ def observation_lines(observations: DataFrame) -> DataFrame:
                     F.col("gateway_id"), F.col("zone").cast("string")).alias("line"))
 
 
-def flag_late(observations: DataFrame) -> DataFrame:
-    """Add newest_ts (greatest earlier time of the key) and is_late.
+def batch_context(observations: DataFrame) -> DataFrame:
+    """Per (card, block, batch): the newest time of earlier batches and the
+    last accepted position before the batch.
 
     Rows of one batch are in time order, so only earlier batches can make a
-    row late, and a late row never raises the newest time: the greatest time
-    of the key's earlier batches decides.
+    row late, and a late row never raises the newest time. A batch's last
+    accepted row, if it has any, is its greatest row in (event_ts, seq,
+    zone) order: that row holds the batch's newest time, and some row is
+    accepted exactly when that time reaches the earlier newest time. So one
+    summary row per key and batch, windowed by key, carries everything the
+    rows of the next batches need.
     """
-    flagged = prior_batches_max(observations, KEY, "batch_id", "event_ts", "newest_ts")
+    position = F.struct("gateway_id", "zone", "event_ts")
+    per_batch = observations.groupBy(*KEY, "batch_id").agg(
+        F.max("event_ts").alias("batch_max"),
+        F.max_by(position, F.struct(*ORDER)).alias("edge"))
+    earlier = Window.partitionBy(*KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    with_newest = per_batch.withColumn("newest_ts", F.max("batch_max").over(earlier))
+    accepted_edge = F.when(F.col("newest_ts").isNull() | (F.col("batch_max") >= F.col("newest_ts")), F.col("edge"))
+    return (with_newest.withColumn("accepted_edge", accepted_edge)
+            .select(*KEY, "batch_id", "newest_ts",
+                    F.last("accepted_edge", ignorenulls=True).over(earlier).alias("carry")))
+
+
+def flag_late(observations: DataFrame) -> DataFrame:
+    """Add newest_ts (greatest earlier time of the key), is_late and carry
+    (the last accepted position of earlier batches)."""
+    flagged = observations.join(batch_context(observations), [*KEY, "batch_id"], "inner")
     return flagged.withColumn(
         "is_late", F.coalesce(F.col("event_ts") < F.col("newest_ts"), F.lit(False)))
 
@@ -111,15 +131,20 @@ def late_observations(observations: DataFrame) -> DataFrame:
 def position_state(observations: DataFrame) -> DataFrame:
     """Each accepted observation paired with the key's previous accepted one.
 
-    Columns: seq, batch_id, card_id, block, gateway_id, zone, event_ts,
-    prev_gateway_id, prev_zone, prev_event_ts (null for the key's first).
+    Inside a batch the predecessor is the previous accepted row (a window
+    partitioned by card, block and batch); the batch's first accepted row
+    takes the carried position of earlier batches. Columns: seq, batch_id,
+    card_id, block, gateway_id, zone, event_ts, prev_gateway_id, prev_zone,
+    prev_event_ts (null for the key's first).
     """
     accepted = flag_late(observations).where(~F.col("is_late"))
-    paired = neighbour(accepted, KEY, "batch_id", ORDER,
-                       {"gateway_id": "prev_gateway_id", "zone": "prev_zone", "event_ts": "prev_event_ts"},
-                       "prev")
+    within = F.lag(F.struct("gateway_id", "zone", "event_ts")).over(
+        Window.partitionBy(*KEY, "batch_id").orderBy(*ORDER))
+    paired = accepted.withColumn("prev", F.coalesce(within, F.col("carry")))
     return paired.select("seq", "batch_id", "card_id", "block", "gateway_id", "zone", "event_ts",
-                         "prev_gateway_id", "prev_zone", "prev_event_ts")
+                         F.col("prev.gateway_id").alias("prev_gateway_id"),
+                         F.col("prev.zone").alias("prev_zone"),
+                         F.col("prev.event_ts").alias("prev_event_ts"))
 
 
 def zone_crossings(positions: DataFrame) -> DataFrame:

@@ -14,14 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prior_batches_max(df: DataFrame, key: list[str], batch: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over the key's earlier batches (null if none)."""
-    per_batch = df.groupBy(*key, batch).agg(F.max(value).alias("_batch_max"))
-    earlier = Window.partitionBy(*key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_batch.select(*key, batch, F.max("_batch_max").over(earlier).alias(out))
-    return df.join(carried, [*key, batch], "inner")
-
-
 def neighbour(df: DataFrame, key: list[str], batch: str, order: list[str],
               carried: dict[str, str], direction: str) -> DataFrame:
     """Add the previous (``direction='prev'``) or next (``'next'``) row's columns.

@@ -65,9 +65,7 @@ def ingest_log(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
-    classified = (decode.classify(src.uplinks)
-                  .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-                  .dropDuplicates(["seq"]))
+    classified = decode.classified_positions(src.uplinks)
     classified.write.mode("overwrite").parquet(f"{out}/classified")
     staged = spark.read.parquet(f"{out}/classified")
     staged.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS) \
