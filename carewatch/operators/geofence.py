@@ -227,26 +227,39 @@ def latest_positions(positions: DataFrame) -> DataFrame:
         F.col("seq").alias("last_seq"), F.col("event_ts").alias("last_event_ts"),
         F.col("gateway_id").alias("last_gateway_id"), F.col("zone").alias("last_zone"),
         "prev_event_ts", "prev_gateway_id", "prev_zone")
-    order = F.struct("batch_id", *ORDER)
-    return (positions.groupBy(*KEY).agg(F.max_by(payload, order).alias("s"))
+    return (positions.groupBy(*KEY).agg(F.max_by(payload, _final_order()).alias("s"))
             .select(*KEY, "s.*"))
 
 
+def _final_order() -> F.Column:
+    """Order of position rows for picking a key's final state.
+
+    Copies of one sighting (a card listed twice in a message, or a reader on
+    two registry lines) tie in (batch_id, event_ts, seq, zone). Taken in
+    sequence, every copy after the first has its twin as predecessor, so the
+    last one is a row whose predecessor equals itself; that row wins ties.
+    """
+    twin = F.coalesce((F.col("prev_gateway_id") == F.col("gateway_id"))
+                      & (F.col("prev_zone") == F.col("zone"))
+                      & (F.col("prev_event_ts") == F.col("event_ts")), F.lit(False))
+    return F.struct("batch_id", *ORDER, twin.alias("twin"))
+
+
 def merge_position_table(table: DataFrame, batch_positions: DataFrame) -> DataFrame:
     """Upsert one batch of position rows into a position state table."""
     as_rows = batch_positions.select(
-        *KEY, F.col("batch_id"), F.col("seq"), F.col("event_ts"), F.col("zone"),
-        F.struct(F.col("seq").alias("last_seq"), F.col("event_ts").alias("last_event_ts"),
-                 F.col("gateway_id").alias("last_gateway_id"), F.col("zone").alias("last_zone"),
-                 "prev_event_ts", "prev_gateway_id", "prev_zone").alias("s"))
+        *KEY, "batch_id", "seq", "event_ts", "zone", "gateway_id", "prev_event_ts", "prev_gateway_id", "prev_zone")
     current = table.select(
         *KEY, F.col("last_batch_id").alias("batch_id"), F.col("last_seq").alias("seq"),
         F.col("last_event_ts").alias("event_ts"), F.col("last_zone").alias("zone"),
-        F.struct("last_seq", "last_event_ts", "last_gateway_id", "last_zone",
-                 "prev_event_ts", "prev_gateway_id", "prev_zone").alias("s"))
+        F.col("last_gateway_id").alias("gateway_id"), "prev_event_ts", "prev_gateway_id", "prev_zone")
+    payload = F.struct(
+        F.col("batch_id").alias("last_batch_id"), F.col("seq").alias("last_seq"),
+        F.col("event_ts").alias("last_event_ts"), F.col("gateway_id").alias("last_gateway_id"),
+        F.col("zone").alias("last_zone"), "prev_event_ts", "prev_gateway_id", "prev_zone")
     merged = (current.unionByName(as_rows).groupBy(*KEY)
-              .agg(F.max_by(F.struct(F.col("batch_id"), F.col("s")), F.struct("batch_id", *ORDER)).alias("m")))
-    return merged.select(*KEY, F.col("m.batch_id").alias("last_batch_id"), "m.s.*")
+              .agg(F.max_by(payload, _final_order()).alias("m")))
+    return merged.select(*KEY, "m.*")
 
 
 def cards_outside(table: DataFrame) -> DataFrame:

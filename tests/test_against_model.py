@@ -130,3 +130,13 @@ def test_sessions_match(spark, tables_dir, modelled):
 
 def test_inactivity_alarms_match(spark, tables_dir, modelled):
     assert sorted(_collect(pi.inactivity_alarms(spark, tables_dir))) == sorted(modelled["inactivity_alarms"])
+
+
+def test_final_positions_match(spark, tables_dir, modelled):
+    final = {}
+    for p in modelled["positions"]:
+        final[(p["card_id"], p["block"])] = p
+    want = sorted((k[0], k[1], p["seq"], _micros(p["event_ts"]), p["gateway_id"], p["zone"],
+                   _micros(p["prev_event_ts"]), p["prev_gateway_id"], p["prev_zone"]) for k, p in final.items())
+    got = sorted(_collect(pg.position_state_table(spark, tables_dir), ["last_event_ts", "prev_event_ts"]))
+    assert got == want
