@@ -245,6 +245,17 @@ def _final_order() -> F.Column:
     return F.struct("batch_id", *ORDER, twin.alias("twin"))
 
 
+# Columns of the position state table kept by ``merge_position_table``.
+POSITION_TABLE_SCHEMA = ("card_id string, block string, last_batch_id bigint, last_seq bigint, "
+                         "last_event_ts timestamp, last_gateway_id string, last_zone int, "
+                         "prev_event_ts timestamp, prev_gateway_id string, prev_zone int")
+
+
+def empty_position_table(spark) -> DataFrame:
+    """The position state table before the first batch."""
+    return spark.createDataFrame([], POSITION_TABLE_SCHEMA)
+
+
 def merge_position_table(table: DataFrame, batch_positions: DataFrame) -> DataFrame:
     """Upsert one batch of position rows into a position state table."""
     as_rows = batch_positions.select(
