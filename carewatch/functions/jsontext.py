@@ -35,18 +35,23 @@ def json_shape(value: Column, parsed: Column) -> Column:
 
     ``parsed`` must be ``parse_json(value)``. The first non-blank character
     tells the kind of a parsed value; the last one must close it, which
-    rejects text after a complete value.
+    rejects text after a complete value. Byte-level prefix and suffix tests
+    decide the usual case without copying the text; trimming is only tried
+    when the text starts or ends with white space.
     """
-    head = F.substring(_trimmed(value, "LEADING"), 1, 1)
-    tail = F.substring(_trimmed(value, "TRAILING"), -1, 1)
-    closes = (F.when(head == "{", tail == "}")
-              .when(head == "[", tail == "]")
-              .when(head == '"', tail == '"')
-              .otherwise(_trimmed(value, "BOTH").rlike(JSON_SCALAR_PATTERN)))
+    def starts(ch: str) -> Column:
+        return value.startswith(ch) | _trimmed(value, "LEADING").startswith(ch)
+
+    def ends(ch: str) -> Column:
+        return value.endswith(ch) | _trimmed(value, "TRAILING").endswith(ch)
+
     return (F.when(value.isNull(), F.lit("null"))
-            .when(parsed.isNull() | ~closes, F.lit("not_json"))
-            .when(head == "{", F.lit("object"))
-            .otherwise(F.lit("other")))
+            .when(parsed.isNull(), F.lit("not_json"))
+            .when(starts("{"), F.when(ends("}"), F.lit("object")).otherwise(F.lit("not_json")))
+            .when(starts("["), F.when(ends("]"), F.lit("other")).otherwise(F.lit("not_json")))
+            .when(starts('"'), F.when(ends('"'), F.lit("other")).otherwise(F.lit("not_json")))
+            .when(_trimmed(value, "BOTH").rlike(JSON_SCALAR_PATTERN), F.lit("other"))
+            .otherwise(F.lit("not_json")))
 
 
 def field_text(parsed: Column, path: str) -> Column:

@@ -26,24 +26,26 @@ def classify(uplinks: DataFrame, with_attributes: bool = False) -> DataFrame:
     """
     parsed = uplinks.select("seq", "arrival_ts", "value",
                             jsontext.parse_json(F.col("value")).alias("doc"))
-    shape = jsontext.json_shape(F.col("value"), F.col("doc"))
-    deveui = jsontext.field_text(F.col("doc"), "$.deveui")
-    app_id = jsontext.field_text(F.col("doc"), "$.appId")
+    doc = F.col("doc")
+    fields = parsed.select(
+        "seq", "arrival_ts", "value",
+        jsontext.json_shape(F.col("value"), doc).alias("shape"),
+        jsontext.field_text(doc, "$.deveui").alias("deveui"),
+        jsontext.field_text(doc, "$.appId").alias("app_id"),
+        jsontext.field_text(doc, "$.dataDecode.type").alias("msg_type"),
+        jsontext.field_text(doc, "$.timestamp").alias("device_time"),
+        jsontext.field_text_array(doc, "$.dataDecode.values.ids").alias("card_ids"),
+        *([jsontext.top_level_fields(doc).alias("attributes")] if with_attributes else []))
+    shape = F.col("shape")
     reason: Column = (F.when(shape == "null", F.lit("null"))
                       .when(shape == "not_json", F.lit("not_json"))
                       .when(shape == "other", F.lit("not_object"))
-                      .when(deveui.isNull(), F.lit("no_deveui"))
-                      .when(app_id.isNull(), F.lit("no_appid")))
-    return parsed.select(
-        "seq", "arrival_ts", "value",
-        reason.alias("reason"),
-        F.lower(deveui).alias("device_id"),
-        app_id.alias("app_id"),
-        jsontext.field_text(F.col("doc"), "$.dataDecode.type").alias("msg_type"),
-        jsontext.field_text(F.col("doc"), "$.timestamp").alias("device_time"),
-        jsontext.field_text_array(F.col("doc"), "$.dataDecode.values.ids").alias("card_ids"),
-        *([jsontext.top_level_fields(F.col("doc")).alias("attributes")] if with_attributes else []),
-    )
+                      .when(F.col("deveui").isNull(), F.lit("no_deveui"))
+                      .when(F.col("app_id").isNull(), F.lit("no_appid")))
+    return fields.select(
+        "seq", "arrival_ts", "value", reason.alias("reason"),
+        F.lower("deveui").alias("device_id"), "app_id", "msg_type", "device_time", "card_ids",
+        *(["attributes"] if with_attributes else []))
 
 
 def classified_positions(uplinks: DataFrame, with_attributes: bool = False) -> DataFrame:
