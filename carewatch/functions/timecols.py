@@ -37,10 +37,11 @@ def whole_seconds(ts: Column) -> Column:
     return F.timestamp_seconds(F.unix_seconds(ts))
 
 
-def bucket(ts: Column, interval_s: int) -> Column:
+def bucket(ts: Column, interval_s: int | Column) -> Column:
     """Arrival bucket: floor of epoch seconds / interval (a batch or tick id)."""
     seconds = F.unix_seconds(ts)
-    return ((seconds - F.pmod(seconds, F.lit(interval_s))) / F.lit(interval_s)).cast("bigint")
+    interval = F.lit(interval_s) if isinstance(interval_s, int) else interval_s
+    return ((seconds - F.pmod(seconds, interval)) / interval).cast("bigint")
 
 
 def utc_day(ts: Column) -> Column:

@@ -71,14 +71,19 @@ def zone_observations(sightings: DataFrame, cards: DataFrame, gateways: DataFram
     reader row; repeated registry rows repeat observations. Columns: seq,
     batch_id, card_id, gateway_id, block, location, zone, event_ts.
     """
+    return (monitored_sightings(sightings, cards, gateways)
+            .select("seq", bucket(F.col("arrival_ts"), interval_s).alias("batch_id"),
+                    "card_id", "gateway_id", "block", "location", "zone", "event_ts"))
+
+
+def monitored_sightings(sightings: DataFrame, cards: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Valid sightings of monitored cards at registered readers, before bucketing."""
     valid = sightings.where(device_time_reason(F.col("device_time")).isNull())
     monitored = cards.where(F.col("card_class") == 0).select("card_id")
     readers = gateways.select("gateway_id", "block", "location", "zone")
     return (valid.join(monitored, "card_id", "inner")
             .join(readers, "gateway_id", "inner")
-            .select("seq",
-                    bucket(F.col("arrival_ts"), interval_s).alias("batch_id"),
-                    "card_id", "gateway_id", "block", "location", "zone",
+            .select("seq", "arrival_ts", "card_id", "gateway_id", "block", "location", "zone",
                     whole_seconds(device_timestamp(F.col("device_time"))).alias("event_ts")))
 
 
@@ -90,7 +95,7 @@ def observation_lines(observations: DataFrame) -> DataFrame:
                     F.col("gateway_id"), F.col("zone").cast("string")).alias("line"))
 
 
-def batch_context(observations: DataFrame) -> DataFrame:
+def batch_context(observations: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Per (card, block, batch): the newest time of earlier batches and the
     last accepted position before the batch.
 
@@ -102,22 +107,24 @@ def batch_context(observations: DataFrame) -> DataFrame:
     summary row per key and batch, windowed by key, carries everything the
     rows of the next batches need.
     """
+    key = [*scope, *KEY]
     position = F.struct("gateway_id", "zone", "event_ts")
-    per_batch = observations.groupBy(*KEY, "batch_id").agg(
+    per_batch = observations.groupBy(*key, "batch_id").agg(
         F.max("event_ts").alias("batch_max"),
         F.max_by(position, F.struct(*ORDER)).alias("edge"))
-    earlier = Window.partitionBy(*KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     with_newest = per_batch.withColumn("newest_ts", F.max("batch_max").over(earlier))
     accepted_edge = F.when(F.col("newest_ts").isNull() | (F.col("batch_max") >= F.col("newest_ts")), F.col("edge"))
     return (with_newest.withColumn("accepted_edge", accepted_edge)
-            .select(*KEY, "batch_id", "newest_ts",
+            .select(*key, "batch_id", "newest_ts",
                     F.last("accepted_edge", ignorenulls=True).over(earlier).alias("carry")))
 
 
-def flag_late(observations: DataFrame) -> DataFrame:
+def flag_late(observations: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Add newest_ts (greatest earlier time of the key), is_late and carry
-    (the last accepted position of earlier batches)."""
-    flagged = observations.join(batch_context(observations), [*KEY, "batch_id"], "inner")
+    (the last accepted position of earlier batches). ``scope`` columns
+    extend the key, for running several variants in one pass."""
+    flagged = observations.join(batch_context(observations, scope), [*scope, *KEY, "batch_id"], "inner")
     return flagged.withColumn(
         "is_late", F.coalesce(F.col("event_ts") < F.col("newest_ts"), F.lit(False)))
 
@@ -128,7 +135,7 @@ def late_observations(observations: DataFrame) -> DataFrame:
             .select("seq", "batch_id", "card_id", "block", "gateway_id", "zone", "event_ts", "newest_ts"))
 
 
-def position_state(observations: DataFrame) -> DataFrame:
+def position_state(observations: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Each accepted observation paired with the key's previous accepted one.
 
     Inside a batch the predecessor is the previous accepted row (a window
@@ -137,35 +144,35 @@ def position_state(observations: DataFrame) -> DataFrame:
     card_id, block, gateway_id, zone, event_ts, prev_gateway_id, prev_zone,
     prev_event_ts (null for the key's first).
     """
-    accepted = flag_late(observations).where(~F.col("is_late"))
+    accepted = flag_late(observations, scope).where(~F.col("is_late"))
     within = F.lag(F.struct("gateway_id", "zone", "event_ts")).over(
-        Window.partitionBy(*KEY, "batch_id").orderBy(*ORDER))
+        Window.partitionBy(*scope, *KEY, "batch_id").orderBy(*ORDER))
     paired = accepted.withColumn("prev", F.coalesce(within, F.col("carry")))
-    return paired.select("seq", "batch_id", "card_id", "block", "gateway_id", "zone", "event_ts",
+    return paired.select(*scope, "seq", "batch_id", "card_id", "block", "gateway_id", "zone", "event_ts",
                          F.col("prev.gateway_id").alias("prev_gateway_id"),
                          F.col("prev.zone").alias("prev_zone"),
                          F.col("prev.event_ts").alias("prev_event_ts"))
 
 
-def zone_crossings(positions: DataFrame) -> DataFrame:
+def zone_crossings(positions: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows whose zone flipped: an 'Enter' or a 'Leave'."""
     return (positions
             .where(F.col("prev_zone").isNotNull()
                    & (F.col("zone").bitwiseXOR(F.col("prev_zone")) == 1))
-            .select("seq", "batch_id", "card_id", "block", "gateway_id", "zone", "prev_zone", "event_ts",
+            .select(*scope, "seq", "batch_id", "card_id", "block", "gateway_id", "zone", "prev_zone", "event_ts",
                     F.when(F.col("zone") == 1, F.lit("Leave")).otherwise(F.lit("Enter")).alias("mode")))
 
 
-def crossing_bounds(crossings: DataFrame) -> DataFrame:
+def crossing_bounds(crossings: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """First and last crossing per batch, card and block, with their count."""
     described = F.struct("seq", "event_ts", "gateway_id", "mode")
     order = F.struct(*ORDER)
-    bounds = (crossings.groupBy("batch_id", "card_id", "block")
+    bounds = (crossings.groupBy(*scope, "batch_id", "card_id", "block")
               .agg(F.count(F.lit(1)).alias("n_crossings"),
                    F.min_by(described, order).alias("first"),
                    F.max_by(described, order).alias("last")))
     return bounds.select(
-        "batch_id", "card_id", "block", "n_crossings",
+        *scope, "batch_id", "card_id", "block", "n_crossings",
         *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last")
           for c in ("seq", "event_ts", "gateway_id", "mode")])
 
@@ -321,28 +328,25 @@ def unseen_monitored_cards(cards: DataFrame, observations: DataFrame, sightings:
 
 def interval_sweep(decoded: DataFrame, cards: DataFrame, gateways: DataFrame,
                    intervals: tuple[int, ...] = (60, 600, 3600, 86400)) -> DataFrame:
-    """Late rows, crossings and alarms under each batch length.
+    """Late rows, crossings and alarms under each batch length, in one pass.
 
-    The sightings and registry joins are shared; each interval re-buckets
-    them and reruns the ordered steps.
+    Every observation is repeated once per interval (a fixed, short list)
+    and re-bucketed; the interval becomes part of every key, so the ordered
+    steps run once for all intervals. A batch's collapse emits one alarm when
+    its first and last crossing share a direction, else two.
     """
     spark = decoded.sparkSession
-    sightings = card_sightings(decoded)
-    seeds = spark.createDataFrame([(i, "seed") for i in intervals], "interval_s int, what string")
-    parts = [seeds]
-    for interval_s in intervals:
-        observations = zone_observations(sightings, cards, gateways, interval_s)
-        positions = position_state(observations)
-        crossings = zone_crossings(positions)
-        alarms = geofence_alarms(crossing_bounds(crossings), interval_s)
-        tag = F.lit(interval_s).alias("interval_s")
-        parts.append(flag_late(observations).where("is_late").select(tag, F.lit("late").alias("what")))
-        parts.append(crossings.select(tag, F.lit("crossing").alias("what")))
-        parts.append(alarms.select(tag, F.lit("alarm").alias("what")))
-    tagged = parts[0]
-    for part in parts[1:]:
-        tagged = tagged.unionByName(part)
-    return tagged.groupBy("interval_s").agg(
-        F.count_if(F.col("what") == "late").alias("n_late"),
-        F.count_if(F.col("what") == "crossing").alias("n_crossings"),
-        F.count_if(F.col("what") == "alarm").alias("n_alarms"))
+    scope = ("interval_s",)
+    observations = (monitored_sightings(card_sightings(decoded), cards, gateways)
+                    .withColumn("interval_s", F.explode(F.array(*[F.lit(i) for i in intervals])))
+                    .withColumn("batch_id", bucket(F.col("arrival_ts"), F.col("interval_s"))))
+    late = flag_late(observations, scope).where("is_late").groupBy("interval_s").agg(
+        F.count(F.lit(1)).alias("n_late"))
+    crossings = zone_crossings(position_state(observations, scope), scope)
+    per_interval = crossing_bounds(crossings, scope).groupBy("interval_s").agg(
+        F.sum("n_crossings").alias("n_crossings"),
+        F.sum(F.when(F.col("first_mode") == F.col("last_mode"), 1).otherwise(2)).cast("bigint").alias("n_alarms"))
+    every = spark.createDataFrame([(i,) for i in intervals], "interval_s int")
+    return (every.join(late, "interval_s", "left").join(per_interval, "interval_s", "left")
+            .select("interval_s", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                    for c in ("n_late", "n_crossings", "n_alarms")]))

@@ -137,3 +137,29 @@ def batch_preview(decoded: DataFrame, interval_s: int = 600, rows: int = 10) ->
                                 "seq", "device_id", "app_id")
     rank = F.row_number().over(Window.partitionBy("batch_id").orderBy("seq"))
     return with_batch.withColumn("_rank", rank).where(F.col("_rank") <= rows).drop("_rank")
+
+
+# Message type of a household sensor's low-battery report.
+LOW_BATTERY_TYPE = "低电量"
+
+
+def low_battery_devices(decoded: DataFrame, devices: DataFrame) -> DataFrame:
+    """Household sensors reporting low battery: when first and last, how often,
+    and whether the device is registered, for maintenance rounds."""
+    from carewatch.operators.inactivity import ACTIVITY_APPS
+    low = decoded.where(F.col("app_id").isin(*ACTIVITY_APPS) & (F.col("msg_type") == LOW_BATTERY_TYPE))
+    per_device = low.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_low_battery"), F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"))
+    known = devices.select("device_id").distinct().withColumn("registered", F.lit(True))
+    return (per_device.join(known, "device_id", "left")
+            .withColumn("registered", F.coalesce("registered", F.lit(False))))
+
+
+def alarm_latency_daily(alarms: DataFrame) -> DataFrame:
+    """Per block and UTC day of the crossing: geofence alarms and how long after the
+    crossing they are raised (alarm time minus device time), mean and worst."""
+    latency = (F.col("alarm_time") - F.unix_millis("event_ts")) / F.lit(1000.0)
+    return (alarms.groupBy("block", utc_day(F.col("event_ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_alarms"), F.avg(latency).alias("mean_latency_s"),
+                 F.max(latency).alias("max_latency_s")))

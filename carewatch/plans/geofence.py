@@ -127,17 +127,20 @@ def run_geofence_job(spark: SparkSession, folder: str, out_dir: str, interval_s=
     lines go to ``registry_rejects``), decodes the log (undecodable messages
     go to ``uplink_rejects``), drops sightings with invalid device times
     (listed in ``event_time_rejects``), and writes the alarms in envelope
-    form to ``alarms``, all below ``out_dir``, replacing earlier runs.
+    form to ``alarms``, all below ``out_dir``, replacing earlier runs. The
+    log is parsed once, into ``messages``, and every table reads from that.
     """
-    from carewatch.operators import decode, registry
+    from carewatch.operators import registry
+    from carewatch.plans.inputs import stage_messages
     interval_s = check_positive_whole("interval", interval_s)
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
     registry.registry_rejects(None, src.card_lines, src.gateway_lines) \
         .write.mode("overwrite").parquet(f"{out}/registry_rejects")
-    decode.rejected_messages(src.uplinks).write.mode("overwrite").parquet(f"{out}/uplink_rejects")
-    g.event_time_rejects(src.decoded).write.mode("overwrite").parquet(f"{out}/event_time_rejects")
-    alarms = g.geofence_pipeline(src.decoded, src.cards, src.gateways, interval_s)["alarms"]
+    decoded, rejects = stage_messages(spark, src.uplinks, f"{out}/messages")
+    rejects.write.mode("overwrite").parquet(f"{out}/uplink_rejects")
+    g.event_time_rejects(decoded).write.mode("overwrite").parquet(f"{out}/event_time_rejects")
+    alarms = g.geofence_pipeline(decoded, src.cards, src.gateways, interval_s)["alarms"]
     g.geofence_envelope(alarms).write.mode("overwrite").parquet(f"{out}/alarms")
     return spark.read.parquet(f"{out}/alarms")
 
@@ -146,3 +149,8 @@ def geofence_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the geofence job with 600 s batches into a fresh folder of the shared space."""
     from carewatch.session import fresh_subdir
     return run_geofence_job(spark, folder, fresh_subdir(spark, "geofence-job"), 600)
+
+
+def alarm_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block and day: geofence alarms and their delay after the crossing."""
+    return traffic.alarm_latency_daily(_pipeline(spark, folder)["alarms"])

@@ -119,13 +119,15 @@ def run_inactivity_job(spark: SparkSession, folder: str, out_dir: str, interval_
     first tick, and writes the throttled alarms in envelope form to
     ``alarms``, all below ``out_dir``, replacing earlier runs.
     """
-    from carewatch.operators import decode, registry
+    from carewatch.operators import registry
+    from carewatch.plans.inputs import stage_messages
     ticks = ia.TickRange(interval_s, timeout_s, every, start, end)
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
     registry.registry_rejects(src.device_lines, None, None).write.mode("overwrite").parquet(f"{out}/registry_rejects")
-    decode.rejected_messages(src.uplinks).write.mode("overwrite").parquet(f"{out}/uplink_rejects")
-    activity = ia.household_activity(ia.device_activity(src.decoded, ticks.interval_s), src.devices)
+    decoded, rejects = stage_messages(spark, src.uplinks, f"{out}/messages")
+    rejects.write.mode("overwrite").parquet(f"{out}/uplink_rejects")
+    activity = ia.household_activity(ia.device_activity(decoded, ticks.interval_s), src.devices)
     timeline = ia.household_timeline(src.roster, activity, ticks)
     ia.inactivity_envelope(ia.inactivity_alarms(timeline, ticks)).write.mode("overwrite").parquet(f"{out}/alarms")
     return spark.read.parquet(f"{out}/alarms")
@@ -135,3 +137,10 @@ def inactivity_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the inactivity job with the default parameters into a fresh shared folder."""
     from carewatch.session import fresh_subdir
     return run_inactivity_job(spark, folder, fresh_subdir(spark, "inactivity-job"))
+
+
+def low_battery_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Household sensors that reported low battery, registered or not."""
+    from carewatch.operators import traffic
+    src = inputs(spark, folder)
+    return traffic.low_battery_devices(src.decoded, src.devices)

@@ -77,3 +77,19 @@ def check_positive_whole(name: str, value) -> int:
     if value <= 0:
         raise ValueError(f"{name} must be a positive whole number, got {value!r}")
     return value
+
+
+def stage_messages(spark: SparkSession, uplinks: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Classify the log once and write it; return (decoded, rejects) read back.
+
+    A job that writes several tables from the log parses every message once
+    this way, and the written table also cuts the lineage, so a lost
+    executor costs a re-read, not a re-parse of the whole log.
+    """
+    from pyspark.sql import functions as F
+    from carewatch.operators import decode
+    decode.classified_positions(uplinks).write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path)
+    decoded = staged.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS)
+    rejects = staged.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
+    return decoded, rejects

@@ -140,3 +140,29 @@ def test_final_positions_match(spark, tables_dir, modelled):
                    _micros(p["prev_event_ts"]), p["prev_gateway_id"], p["prev_zone"]) for k, p in final.items())
     got = sorted(_collect(pg.position_state_table(spark, tables_dir), ["last_event_ts", "prev_event_ts"]))
     assert got == want
+
+
+def test_alarm_latency_matches(spark, tables_dir, modelled):
+    import datetime as dt
+    from collections import defaultdict
+    groups = defaultdict(list)
+    for a in modelled["alarms"]:
+        event_ts, alarm_time = a[4], a[9]
+        groups[(a[2], event_ts.astimezone(dt.timezone.utc).date())].append(alarm_time / 1000 - event_ts.timestamp())
+    want = {k: (len(v), sum(v) / len(v), max(v)) for k, v in groups.items()}
+    got = {(r.block, r.day): (r.n_alarms, r.mean_latency_s, r.max_latency_s)
+           for r in pg.alarm_latency_daily(spark, tables_dir).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, mean, worst) in want.items():
+        assert got[key][0] == n and abs(got[key][1] - mean) < 1e-6 and abs(got[key][2] - worst) < 1e-6
+
+
+def test_interval_sweep_matches(spark, tables_dir, modelled):
+    want = {}
+    for interval in (60, 600, 3600, 86400):
+        obs = model.observations(modelled["decoded"], modelled["cards"], modelled["gateways"], interval)
+        late, _, crossings, alarms = model.geofence(obs, interval)
+        want[interval] = (len(late), len(crossings), len(alarms))
+    got = {r.interval_s: (r.n_late, r.n_crossings, r.n_alarms)
+           for r in pg.geofence_interval_sweep(spark, tables_dir).collect()}
+    assert got == want

@@ -31,7 +31,8 @@ REPORTS = {
         "device_activity", "household_activity", "unregistered_activity", "silent_devices", "activity_sessions",
         "activity_counters", "activity_snapshot", "silent_households", "silent_intervals", "inactivity_alarms",
         "inactivity_alarm_job", "alarm_counts", "household_activity_daily", "never_reporting_households",
-        "household_silence_summary", "activity_state_table", "inactivity_timeout_sweep")},
+        "household_silence_summary", "activity_state_table", "inactivity_timeout_sweep",
+        "low_battery_devices")},
     **{name: getattr(feed, name) for name in ("alarm_feed", "alarm_store_upsert")},
 }
 
