@@ -36,6 +36,17 @@ def _reason(registry: str) -> F.Column:
             .when(plain_int(field(fields, int_pos)).isNull(), F.lit("bad_integer")))
 
 
+def device_lists(lists: dict[str, DataFrame]) -> DataFrame:
+    """Union separate device-list files (line_id, line), tagging each with its
+    sensor type, into the ``device_lines`` shape. No de-duplication: a device
+    on two lists stays on both."""
+    parts = [lines.select("line_id", F.lit(name).alias("list_name"), "line") for name, lines in lists.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def device_registry(device_lines: DataFrame) -> DataFrame:
     """line_id, device_id, household, sensor_type (the list name: mc or hw)."""
     return (_with_fields(device_lines)

@@ -21,6 +21,15 @@ SESSION_SETTINGS = {
 }
 
 
+# Keyed streaming state lives in RocksDB, which spills to local disk and
+# checkpoints changes incrementally; set before a query first starts.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job needs to an existing session.
 
@@ -40,7 +49,7 @@ def build_session(master: str = "local[*]", app_name: str = "carewatch",
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
+    for key, value in {**SESSION_SETTINGS, **STREAM_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

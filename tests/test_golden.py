@@ -182,3 +182,10 @@ def test_tick_parameters_are_validated():
     for bad in (dict(interval_s=0), dict(timeout_s=90), dict(every="3"), dict(start=10, end=5)):
         with pytest.raises(ValueError):
             ia.TickRange(**bad)
+
+
+def test_device_lists_union(spark):
+    mc = spark.createDataFrame([(1, "d1,h1"), (2, "d2,h1")], schemas.REGISTRY_LINES)
+    hw = spark.createDataFrame([(1, "d1,h1")], schemas.REGISTRY_LINES)
+    devices = registry.device_registry(registry.device_lists({"mc": mc, "hw": hw}))
+    assert sorted((r.device_id, r.sensor_type) for r in devices.collect()) == [("d1", "hw"), ("d1", "mc"), ("d2", "mc")]
