@@ -12,6 +12,7 @@ from carewatch.plans.geofence import run_geofence_job
 from carewatch.plans.inactivity import DEFAULT_TICKS, run_inactivity_job
 from carewatch.plans.inputs import inputs
 from carewatch.session import fresh_subdir
+from carewatch.sources import versions
 
 
 def alarm_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,30 +37,29 @@ def keyed_alarms(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 class AlarmStore:
-    """A keyed alarm table kept as versioned Parquet folders.
+    """A keyed alarm table kept as numbered versions (``sources.versions``).
 
     ``merge`` upserts a batch by alarm_key and writes the result as the next
     version, so a reader of the current version never sees a half-written
-    table and a failed merge leaves the previous version intact. Merging a
-    batch that is already in the store changes nothing.
+    table and a failed merge leaves the previous version intact. A store
+    folder keeps its content across runs. Merging a batch that is already in
+    the store changes nothing.
     """
 
+    SCHEMA = "alarm_key string, alarm_time bigint, event_type int, extend map<string,string>"
+
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.root = store_dir.rstrip("/")
-        self.version = 0
 
     def current(self) -> DataFrame:
-        if self.version == 0:
-            return self.spark.createDataFrame([], "alarm_key string, alarm_time bigint, event_type int, "
-                                                  "extend map<string,string>")
-        return self.spark.read.parquet(f"{self.root}/v{self.version}")
+        if not versions.versions(self.spark, self.root):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return versions.read_latest(self.spark, self.root)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         merged = al.merge_alarms(self.current(), batch.select("alarm_key", "alarm_time", "event_type", "extend"))
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{self.version + 1}")
-        self.version += 1
-        return self.current()
+        return self.spark.read.parquet(versions.write_version(merged, self.root))
 
 
 def upsert_alarm_store(spark: SparkSession, folder: str, store_dir: str) -> DataFrame:

@@ -127,22 +127,23 @@ def run_geofence_job(spark: SparkSession, folder: str, out_dir: str, interval_s=
     lines go to ``registry_rejects``), decodes the log (undecodable messages
     go to ``uplink_rejects``), drops sightings with invalid device times
     (listed in ``event_time_rejects``), and writes the alarms in envelope
-    form to ``alarms``, all below ``out_dir``, replacing earlier runs. The
-    log is parsed once, into ``messages``, and every table reads from that.
+    form to ``alarms``, all below ``out_dir``. Each table gets a new version
+    per run (``sources.versions``), so reruns replace what readers see and
+    nothing is deleted. The log is parsed once, into ``messages``, and every
+    table reads from that.
     """
     from carewatch.operators import registry
     from carewatch.plans.inputs import stage_messages
+    from carewatch.sources.versions import write_version
     interval_s = check_positive_whole("interval", interval_s)
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
-    registry.registry_rejects(None, src.card_lines, src.gateway_lines) \
-        .write.mode("overwrite").parquet(f"{out}/registry_rejects")
+    write_version(registry.registry_rejects(None, src.card_lines, src.gateway_lines), f"{out}/registry_rejects")
     decoded, rejects = stage_messages(spark, src.uplinks, f"{out}/messages")
-    rejects.write.mode("overwrite").parquet(f"{out}/uplink_rejects")
-    g.event_time_rejects(decoded).write.mode("overwrite").parquet(f"{out}/event_time_rejects")
+    write_version(rejects, f"{out}/uplink_rejects")
+    write_version(g.event_time_rejects(decoded), f"{out}/event_time_rejects")
     alarms = g.geofence_pipeline(decoded, src.cards, src.gateways, interval_s)["alarms"]
-    g.geofence_envelope(alarms).write.mode("overwrite").parquet(f"{out}/alarms")
-    return spark.read.parquet(f"{out}/alarms")
+    return spark.read.parquet(write_version(g.geofence_envelope(alarms), f"{out}/alarms"))
 
 
 def geofence_alarm_job(spark: SparkSession, folder: str) -> DataFrame:

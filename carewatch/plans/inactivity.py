@@ -117,20 +117,21 @@ def run_inactivity_job(spark: SparkSession, folder: str, out_dir: str, interval_
     (bad lines go to ``registry_rejects``), decodes the log (undecodable
     messages go to ``uplink_rejects``), seeds every roster household at the
     first tick, and writes the throttled alarms in envelope form to
-    ``alarms``, all below ``out_dir``, replacing earlier runs.
+    ``alarms``, all below ``out_dir``, each as a new version per run.
     """
     from carewatch.operators import registry
     from carewatch.plans.inputs import stage_messages
+    from carewatch.sources.versions import write_version
     ticks = ia.TickRange(interval_s, timeout_s, every, start, end)
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
-    registry.registry_rejects(src.device_lines, None, None).write.mode("overwrite").parquet(f"{out}/registry_rejects")
+    write_version(registry.registry_rejects(src.device_lines, None, None), f"{out}/registry_rejects")
     decoded, rejects = stage_messages(spark, src.uplinks, f"{out}/messages")
-    rejects.write.mode("overwrite").parquet(f"{out}/uplink_rejects")
+    write_version(rejects, f"{out}/uplink_rejects")
     activity = ia.household_activity(ia.device_activity(decoded, ticks.interval_s), src.devices)
     timeline = ia.household_timeline(src.roster, activity, ticks)
-    ia.inactivity_envelope(ia.inactivity_alarms(timeline, ticks)).write.mode("overwrite").parquet(f"{out}/alarms")
-    return spark.read.parquet(f"{out}/alarms")
+    return spark.read.parquet(write_version(ia.inactivity_envelope(ia.inactivity_alarms(timeline, ticks)),
+                                            f"{out}/alarms"))
 
 
 def inactivity_alarm_job(spark: SparkSession, folder: str) -> DataFrame:

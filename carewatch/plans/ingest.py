@@ -58,22 +58,21 @@ def ingest_log(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Batch ingest: decode the log once, write decoded messages and a quarantine.
 
     Each log row is parsed once; the classification, one row per position
-    (raw text kept only for rejects), is written to ``classified`` and the
-    two tables are split from it: ``decoded`` and ``rejects`` below
-    ``out_dir``. Overwrite mode makes a rerun replace, not append. Returns one
-    row per outcome: decoded, rejected and replayed (rows minus positions).
+    (raw text kept only for rejects), is staged below ``classified`` and
+    the two tables are split from it: ``decoded`` and ``rejects`` below
+    ``out_dir``. Every run writes new versions, so a rerun replaces what
+    readers see rather than appending. Returns one row per outcome:
+    decoded, rejected and replayed (rows minus positions).
     """
+    from carewatch.plans.inputs import stage_messages
+    from carewatch.sources.versions import write_version
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
-    classified = decode.classified_positions(src.uplinks)
-    classified.write.mode("overwrite").parquet(f"{out}/classified")
-    staged = spark.read.parquet(f"{out}/classified")
-    staged.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out}/decoded")
-    staged.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value") \
-        .write.mode("overwrite").parquet(f"{out}/rejects")
-    tags = (spark.read.parquet(f"{out}/decoded").select(F.lit("decoded").alias("tag"))
-            .unionByName(spark.read.parquet(f"{out}/rejects").select(F.lit("rejected").alias("tag")))
+    decoded, rejects = stage_messages(spark, src.uplinks, f"{out}/classified")
+    decoded_path = write_version(decoded, f"{out}/decoded")
+    rejects_path = write_version(rejects, f"{out}/rejects")
+    tags = (spark.read.parquet(decoded_path).select(F.lit("decoded").alias("tag"))
+            .unionByName(spark.read.parquet(rejects_path).select(F.lit("rejected").alias("tag")))
             .unionByName(src.uplinks.select(F.lit("row").alias("tag"))))
     totals = tags.agg(F.count_if(F.col("tag") == "decoded").alias("d"),
                       F.count_if(F.col("tag") == "rejected").alias("r"),

@@ -84,12 +84,13 @@ def stage_messages(spark: SparkSession, uplinks: DataFrame, path: str) -> tuple[
 
     A job that writes several tables from the log parses every message once
     this way, and the written table also cuts the lineage, so a lost
-    executor costs a re-read, not a re-parse of the whole log.
+    executor costs a re-read, not a re-parse of the whole log. The table is
+    written as a new version below ``path``.
     """
     from pyspark.sql import functions as F
     from carewatch.operators import decode
-    decode.classified_positions(uplinks).write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
+    from carewatch.sources.versions import write_version
+    staged = spark.read.parquet(write_version(decode.classified_positions(uplinks), path))
     decoded = staged.where(F.col("reason").isNull()).select(*decode.DECODED_COLUMNS)
     rejects = staged.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
     return decoded, rejects

@@ -45,23 +45,22 @@ def load_registries(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     """Parse, validate and write the three registries and their rejects; report counts.
 
     Writes ``device_registry``, ``card_registry``, ``gateway_registry`` and
-    ``registry_rejects`` below ``out_dir``, replacing what a previous load
-    wrote. Returns per registry: n_lines, n_kept, n_rejected, n_keys, read
-    back from the written tables.
+    ``registry_rejects`` below ``out_dir``, each as a new version, so a
+    reload replaces what readers see. Returns per registry: n_lines,
+    n_kept, n_rejected, n_keys, read back from the written tables.
     """
+    from carewatch.sources.versions import write_version
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
     parsed = {"device": (src.devices, "device_id", src.device_lines),
               "card": (src.cards, "card_id", src.card_lines),
               "gateway": (src.gateways, "gateway_id", src.gateway_lines)}
-    for name, (table, _, _) in parsed.items():
-        table.write.mode("overwrite").parquet(f"{out}/{name}_registry")
-    r.registry_rejects(src.device_lines, src.card_lines, src.gateway_lines) \
-        .write.mode("overwrite").parquet(f"{out}/registry_rejects")
-    rejects = spark.read.parquet(f"{out}/registry_rejects")
+    written = {name: write_version(table, f"{out}/{name}_registry") for name, (table, _, _) in parsed.items()}
+    rejects = spark.read.parquet(write_version(
+        r.registry_rejects(src.device_lines, src.card_lines, src.gateway_lines), f"{out}/registry_rejects"))
     reports = []
     for name, (_, id_col, lines) in parsed.items():
-        kept = spark.read.parquet(f"{out}/{name}_registry")
+        kept = spark.read.parquet(written[name])
         kept_stats = kept.agg(F.count(F.lit(1)).alias("n_kept"), F.count_distinct(id_col).alias("n_keys"))
         n_lines = lines.agg(F.count(F.lit(1)).alias("n_lines"))
         n_rej = rejects.where(F.col("registry") == name).agg(F.count(F.lit(1)).alias("n_rejected"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carewatch.plans import feed, geofence, inactivity, ingest, registry
+from carewatch.sources.versions import read_latest, versions
 
 
 def _rows(df):
@@ -18,10 +19,11 @@ def _rows(df):
 def test_ingest_rerun_replaces(spark, small_dir, tmp_path):
     out = str(tmp_path / "ingest")
     first = {r.outcome: r.n_rows for r in ingest.ingest_log(spark, small_dir, out).collect()}
-    decoded_once = _rows(spark.read.parquet(f"{out}/decoded"))
+    decoded_once = _rows(read_latest(spark, f"{out}/decoded"))
     second = {r.outcome: r.n_rows for r in ingest.ingest_log(spark, small_dir, out).collect()}
     assert first == second
-    assert _rows(spark.read.parquet(f"{out}/decoded")) == decoded_once
+    assert _rows(read_latest(spark, f"{out}/decoded")) == decoded_once
+    assert versions(spark, f"{out}/decoded") == [1, 2]
     assert first["decoded"] == ingest.uplink_decode(spark, small_dir).count()
     assert first["rejected"] == ingest.uplink_rejects(spark, small_dir).count()
 
@@ -49,7 +51,7 @@ def test_jobs_write_the_envelopes(spark, small_dir, tmp_path):
     i_alarms = inactivity.run_inactivity_job(spark, small_dir, str(tmp_path / "i"))
     assert i_alarms.count() == inactivity.inactivity_alarms(spark, small_dir).count()
     for table in ("registry_rejects", "uplink_rejects", "alarms"):
-        assert spark.read.parquet(str(tmp_path / "i" / table)).columns
+        assert read_latest(spark, str(tmp_path / "i" / table)).columns
 
 
 @pytest.mark.parametrize("bad", [0, -600, 1.5, "ten", None, True])
@@ -61,3 +63,11 @@ def test_geofence_interval_is_validated(spark, small_dir, tmp_path, bad):
 def test_inactivity_parameters_are_validated(spark, small_dir, tmp_path):
     with pytest.raises(ValueError):
         inactivity.run_inactivity_job(spark, small_dir, str(tmp_path / "x"), timeout_s=5000)
+
+
+def test_alarm_store_keeps_content_across_runs(spark, small_dir, tmp_path):
+    keyed_g, keyed_i = feed.keyed_alarms(spark, small_dir)
+    feed.AlarmStore(spark, str(tmp_path / "store")).merge(keyed_g)
+    reopened = feed.AlarmStore(spark, str(tmp_path / "store"))
+    assert _rows(reopened.current()) == _rows(feed.AlarmStore(spark, str(tmp_path / "other")).merge(keyed_g))
+    assert reopened.merge(keyed_i).count() == keyed_g.select("alarm_key").distinct().count() + keyed_i.count()
