@@ -189,3 +189,21 @@ def test_device_lists_union(spark):
     hw = spark.createDataFrame([(1, "d1,h1")], schemas.REGISTRY_LINES)
     devices = registry.device_registry(registry.device_lists({"mc": mc, "hw": hw}))
     assert sorted((r.device_id, r.sensor_type) for r in devices.collect()) == [("d1", "hw"), ("d1", "mc"), ("d2", "mc")]
+
+
+def test_household_state_merges_tick_by_tick(spark):
+    ticks = ia.TickRange(interval_s=1, timeout_s=10, every=3, start=0, end=30)
+    decoded = _activity_rows(spark, ["2:mc:h1", "5:hw:h1", "20:mc:h1", "11:hw:h3"])
+    device_lines = spark.createDataFrame(
+        [(i, t, f"{t}-{h},{h}") for i, (t, h) in enumerate([(t, h) for h in ("h1", "h2", "h3") for t in ("mc", "hw")])],
+        schemas.DEVICE_LINES)
+    devices = registry.device_registry(device_lines)
+    roster = registry.household_roster(devices)
+    timeline = ia.household_timeline(roster, ia.household_activity(ia.device_activity(decoded, 1), devices), ticks)
+    counters = ia.activity_counters(timeline)
+    table = ia.seed_household_state(roster, ticks)
+    for tick in (2, 5, 11, 20):
+        table = ia.merge_household_state(table, counters.where(F.col("tick") == tick), ticks)
+    again = ia.merge_household_state(table, counters.where(F.col("tick") == 11), ticks)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, table.collect()))
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, ia.household_state(timeline, ticks).collect()))
