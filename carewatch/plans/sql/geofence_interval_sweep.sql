@@ -1,12 +1,13 @@
 -- needs: sightings, cards, gateways
 WITH swept_observations AS (
-    SELECT k.interval_s, s.seq, CAST(floor(epoch(s.arrival_ts) / k.interval_s) AS BIGINT) AS batch_id,
-           s.card_id, g.block, g.zone, date_trunc('second', s.device_ts) AS event_ts
-    FROM sightings s
-    JOIN cards c ON c.card_id = s.card_id AND c.card_class = 0
-    JOIN gateways g ON g.gateway_id = s.gateway_id
-    CROSS JOIN (VALUES (60), (600), (3600), (86400)) k(interval_s)
-    WHERE s.time_reason IS NULL
+    SELECT interval_s, seq, CAST(floor(epoch(arrival_ts) / interval_s) AS BIGINT) AS batch_id,
+           card_id, block, zone, event_ts
+    FROM (SELECT s.seq, s.arrival_ts, s.card_id, g.block, g.zone, date_trunc('second', s.device_ts) AS event_ts,
+                 unnest([60, 600, 3600, 86400]) AS interval_s
+          FROM sightings s
+          JOIN cards c ON c.card_id = s.card_id AND c.card_class = 0
+          JOIN gateways g ON g.gateway_id = s.gateway_id
+          WHERE s.time_reason IS NULL)
 ),
 swept_flagged AS (
     SELECT *, max(event_ts) OVER (PARTITION BY interval_s, card_id, block ORDER BY batch_id, event_ts, seq, zone

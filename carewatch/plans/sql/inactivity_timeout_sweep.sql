@@ -1,8 +1,8 @@
 -- needs: active_ticks
 WITH swept AS (
-    SELECT k.timeout_hours, l.household, l.tick
-    FROM last_active l CROSS JOIN (VALUES (6), (12), (24), (48)) k(timeout_hours)
-    WHERE l.tick - l.p > k.timeout_hours
+    SELECT k.timeout_hours, k.household, k.tick
+    FROM (SELECT *, unnest([6, 12, 24, 48]) AS timeout_hours FROM last_active) k
+    WHERE k.tick - k.p > k.timeout_hours
 )
 SELECT timeout_hours, count(*) AS silent_ticks,
        count(DISTINCT (household, run)) AS silences,
