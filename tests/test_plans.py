@@ -60,3 +60,31 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     df = ingest.uplink_decode(spark, small_dir).where(F.col("app_id") == "APP_DOOR").select("seq")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,value:string>" in plan
+
+
+def test_no_join_is_forced_to_broadcast(spark, small_dir):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for build in (geofence.zone_observations, inactivity.household_activity, geofence.unknown_cards):
+            plan = build(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+            assert "Broadcast" not in plan and "SortMergeJoin" in plan
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_row_windows_are_split_by_batch(spark, small_dir):
+    """Rows are ordered within (card, block, batch); a window over (card, block)
+    alone only orders the one-row-per-batch summary by batch."""
+    import re
+    plan = re.sub(r"#\d+L?", "", _executed_plan(geofence.position_state(spark, small_dir)))
+    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+    assert windows
+    for partition, order in windows:
+        if partition == "card_id, block":
+            assert order == "batch_id ASC NULLS FIRST"
+        else:
+            assert partition == "card_id, block, batch_id"
