@@ -350,3 +350,22 @@ def interval_sweep(decoded: DataFrame, cards: DataFrame, gateways: DataFrame,
     return (every.join(late, "interval_s", "left").join(per_interval, "interval_s", "left")
             .select("interval_s", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                     for c in ("n_late", "n_crossings", "n_alarms")]))
+
+
+def time_outside_daily(outings: DataFrame) -> DataFrame:
+    """Seconds each monitored card spent outside each block per UTC day.
+
+    Closed outings (a Leave followed by an Enter no earlier than it) are cut
+    at midnight UTC; each piece adds its seconds to its day. Open outings,
+    and outings whose return precedes the leave because of arrival order,
+    add nothing. Columns: card_id, block, day, n_outings (outings touching
+    the day), seconds_outside.
+    """
+    from carewatch.functions.timecols import utc_day
+    closed = outings.where(F.col("returned_ts").isNotNull() & (F.col("duration_s") >= 0))
+    days = closed.withColumn("day", F.explode(F.sequence(utc_day(F.col("left_ts")), utc_day(F.col("returned_ts")))))
+    day_start = F.unix_date("day").cast("bigint") * F.lit(86400)
+    start = F.greatest(F.unix_seconds("left_ts"), day_start)
+    end = F.least(F.unix_seconds("returned_ts"), day_start + F.lit(86400))
+    return (days.groupBy("card_id", "block", "day")
+            .agg(F.count(F.lit(1)).alias("n_outings"), F.sum(end - start).cast("bigint").alias("seconds_outside")))

@@ -155,3 +155,8 @@ def geofence_alarm_job(spark: SparkSession, folder: str) -> DataFrame:
 def alarm_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per block and day: geofence alarms and their delay after the crossing."""
     return traffic.alarm_latency_daily(_pipeline(spark, folder)["alarms"])
+
+
+def card_time_outside_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monitored card, block and UTC day: seconds spent outside, from closed outings."""
+    return g.time_outside_daily(g.card_outings(_pipeline(spark, folder)["crossings"]))

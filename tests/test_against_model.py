@@ -166,3 +166,31 @@ def test_interval_sweep_matches(spark, tables_dir, modelled):
     got = {r.interval_s: (r.n_late, r.n_crossings, r.n_alarms)
            for r in pg.geofence_interval_sweep(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_time_outside_matches(spark, tables_dir, modelled):
+    import datetime as dt
+    from collections import defaultdict
+    by_key = defaultdict(list)
+    for c in modelled["crossings"]:
+        by_key[(c["card_id"], c["block"])].append(c)
+    want = defaultdict(lambda: [0, 0])
+    for (card, block), rows in by_key.items():
+        rows.sort(key=lambda c: (c["batch_id"], c["event_ts"], c["seq"], c["zone"]))
+        for leave, nxt in zip(rows, rows[1:]):
+            if leave["mode"] != "Leave" or nxt["event_ts"] < leave["event_ts"]:
+                continue
+            start, end = leave["event_ts"], nxt["event_ts"]
+            day = start.date()
+            while True:
+                midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+                piece_end = min(end, midnight)
+                slot = want[(card, block, day.isoformat())]
+                slot[0] += 1
+                slot[1] += int((piece_end - max(start, midnight - dt.timedelta(days=1))).total_seconds())
+                if end <= midnight:
+                    break
+                day = day + dt.timedelta(days=1)
+    got = {(r.card_id, r.block, r.day.isoformat()): [r.n_outings, r.seconds_outside]
+           for r in pg.card_time_outside_daily(spark, tables_dir).collect()}
+    assert got == dict(want)

@@ -23,12 +23,12 @@ BATCH_REPORTS = {
                     "geofence_alarms", "position_state_table", "cards_outside_now", "card_outings",
                     "card_alarm_summary", "geofence_alarms_daily", "geofence_interval_sweep", "unknown_cards",
                     "unknown_gateways", "gateway_traffic_daily", "arrival_lag_by_gateway",
-                    "unseen_monitored_cards")),
+                    "unseen_monitored_cards", "alarm_latency_daily", "card_time_outside_daily")),
         (inactivity, ("device_activity", "household_activity", "unregistered_activity", "silent_devices",
                       "activity_sessions", "activity_counters", "activity_snapshot", "silent_households",
                       "silent_intervals", "inactivity_alarms", "alarm_counts", "household_activity_daily",
                       "never_reporting_households", "household_silence_summary", "activity_state_table",
-                      "inactivity_timeout_sweep")),
+                      "inactivity_timeout_sweep", "low_battery_devices")),
         (feed, ("alarm_feed", "alarm_json")),
     )
     for name in names
