@@ -26,7 +26,7 @@ REPORTS = {
         "position_state", "zone_crossings", "crossing_bounds", "geofence_alarms", "geofence_alarm_job",
         "position_state_table", "cards_outside_now", "card_outings", "card_alarm_summary",
         "geofence_alarms_daily", "unknown_cards", "unknown_gateways", "gateway_traffic_daily",
-        "unseen_monitored_cards", "geofence_interval_sweep")},
+        "unseen_monitored_cards", "geofence_interval_sweep", "card_time_outside_daily")},
     **{name: getattr(inactivity, name) for name in (
         "device_activity", "household_activity", "unregistered_activity", "silent_devices", "activity_sessions",
         "activity_counters", "activity_snapshot", "silent_households", "silent_intervals", "inactivity_alarms",
