@@ -24,7 +24,7 @@ from carewatch.functions.timecols import bucket, utc_day_of_bucket
 # Application ids of household sensors; the two form one allow-list.
 ACTIVITY_APPS = ("APP_DOOR", "APP_MOTION")
 # Sensor types named by the two device lists: door contact and motion.
-SENSOR_TYPES = ("mc", "hw")
+DOOR_TYPE, MOTION_TYPE = "mc", "hw"
 # Alarm type code of an inactivity alarm and the fixed older_id it carries.
 INACTIVITY_EVENT = 2
 OLDER_ID = "tbd"
@@ -98,8 +98,8 @@ def household_timeline(roster: DataFrame, hh_activity: DataFrame, ticks: TickRan
     """
     per_tick = hh_activity.groupBy("household", "tick").agg(
         F.sum("n_messages").alias("n_messages"),
-        F.sum(F.when(F.col("sensor_type") == "mc", F.col("n_messages")).otherwise(0)).alias("mc"),
-        F.sum(F.when(F.col("sensor_type") == "hw", F.col("n_messages")).otherwise(0)).alias("hw"),
+        F.sum(F.when(F.col("sensor_type") == DOOR_TYPE, F.col("n_messages")).otherwise(0)).alias("mc"),
+        F.sum(F.when(F.col("sensor_type") == MOTION_TYPE, F.col("n_messages")).otherwise(0)).alias("hw"),
         F.lit(True).alias("has_activity"))
     seeds = roster.select("household", F.lit(ticks.start).cast("bigint").alias("tick"),
                           F.lit(0).cast("bigint").alias("n_messages"), F.lit(0).cast("bigint").alias("mc"),
@@ -261,8 +261,8 @@ def never_reporting(roster: DataFrame, hh_activity: DataFrame) -> DataFrame:
 def household_activity_daily(hh_activity: DataFrame, interval_s: int = 3600) -> DataFrame:
     """Door-contact and motion messages per household and UTC day."""
     return (hh_activity.groupBy("household", utc_day_of_bucket(F.col("tick"), interval_s).alias("day"))
-            .agg(F.sum(F.when(F.col("sensor_type") == "mc", F.col("n_messages")).otherwise(0)).alias("mc_messages"),
-                 F.sum(F.when(F.col("sensor_type") == "hw", F.col("n_messages")).otherwise(0)).alias("hw_messages")))
+            .agg(F.sum(F.when(F.col("sensor_type") == DOOR_TYPE, F.col("n_messages")).otherwise(0)).alias("mc_messages"),
+                 F.sum(F.when(F.col("sensor_type") == MOTION_TYPE, F.col("n_messages")).otherwise(0)).alias("hw_messages")))
 
 
 def silence_summary(roster: DataFrame, timeline: DataFrame, ticks: TickRange) -> DataFrame:
