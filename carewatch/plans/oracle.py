@@ -60,3 +60,10 @@ def compose(text: str) -> str:
 def oracle_queries() -> dict[str, str]:
     """Report name to DuckDB SQL text, for every statement in ``sql/``."""
     return {path.stem: compose(path.read_text(encoding="utf-8")) for path in sorted(SQL_DIR.glob("*.sql"))}
+
+
+def float_queries() -> dict[str, str]:
+    """Statements in ``sql/float/``: reports whose means agree with DuckDB only
+    up to floating-point rounding, so they are compared with a tolerance."""
+    return {path.stem: compose(path.read_text(encoding="utf-8"))
+            for path in sorted((SQL_DIR / "float").glob("*.sql"))}

@@ -26,7 +26,8 @@ REPORTS = {
         "position_state", "zone_crossings", "crossing_bounds", "geofence_alarms", "geofence_alarm_job",
         "position_state_table", "cards_outside_now", "card_outings", "card_alarm_summary",
         "geofence_alarms_daily", "unknown_cards", "unknown_gateways", "gateway_traffic_daily",
-        "unseen_monitored_cards", "geofence_interval_sweep", "card_time_outside_daily")},
+        "unseen_monitored_cards", "geofence_interval_sweep", "card_time_outside_daily",
+        "alarm_latency_daily")},
     **{name: getattr(inactivity, name) for name in (
         "device_activity", "household_activity", "unregistered_activity", "silent_devices", "activity_sessions",
         "activity_counters", "activity_snapshot", "silent_households", "silent_intervals", "inactivity_alarms",
@@ -79,3 +80,17 @@ def test_report_equals_statement(spark, tables_dir, duck, name):
     assert [d[0] for d in cursor.description] == df.columns
     want = Counter(tuple(_norm(v) for v in row) for row in cursor.fetchall())
     assert got == want
+
+
+def test_float_reports_close_to_statements(spark, tables_dir, duck):
+    import math
+    for name, sql in oracle.float_queries().items():
+        df = getattr(geofence, name)(spark, tables_dir)
+        got = {tuple(_norm(v) for v in row[:1]): [_norm(v) for v in row] for row in df.collect()}
+        cursor = duck.execute(sql)
+        assert [d[0] for d in cursor.description] == df.columns
+        want = {tuple(_norm(v) for v in row[:1]): [_norm(v) for v in row] for row in cursor.fetchall()}
+        assert got.keys() == want.keys()
+        for key, values in got.items():
+            for a, b in zip(values, want[key]):
+                assert a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (name, key)
