@@ -103,14 +103,34 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int,
 
 
 def _merged(anchor: np.ndarray, run: np.ndarray, ids: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-    """Rows for the shuffle. All but the first of equal runs are marked as copies and spread evenly."""
+    """Rows for the shuffle.
+
+    All but the first of equal runs are known to be copies. Neighbouring copies
+    become one row, and these rows are spread evenly.
+    """
     order = np.lexsort((place, ids, run, anchor))
-    anchor, run, ids, place = (c[order] for c in (anchor, run, ids, place))
-    copy = np.zeros(len(run), bool)
-    copy[1:] = (run[1:] == run[:-1]) & (anchor[1:] == anchor[:-1])
-    anchor = np.where(copy, mixed((ids ^ place).view(np.uint64)).view(np.int64), anchor)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, run, ids, place | copy)],
-                                      ["anchor", "run", "id", "place"])
+    same = (run[order[1:]] == run[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
+    first = order[np.append(True, ~same)[:len(order)]]
+    copy_ids, copy_place = _joined(ids[order[1:][same]], place[order[1:][same]])
+    spread = mixed((copy_ids ^ copy_place).view(np.uint64)).view(np.int64)
+    columns = [(anchor[first], spread), (run[first], np.zeros_like(spread)), (ids[first], copy_ids),
+               (place[first], copy_place | 1)]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["anchor", "run", "id", "place"])
+
+
+def _joined(ids: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join runs of one document that follow each other, as far as a row can count windows."""
+    order = np.lexsort((place, ids))
+    ids, place = ids[order], place[order]
+    count = (place >> 2) & _MOST_WINDOWS
+    follows = (ids[1:] == ids[:-1]) & (_start(place[1:]) == _start(place[:-1]) + count[:-1])
+    # A new row at least every so many windows keeps each sum within its bits.
+    total, half = np.cumsum(count), _MOST_WINDOWS // 2
+    follows &= (total[1:] // half == total[:-1] // half) & (count[:-1] <= half)
+    begin = np.flatnonzero(np.append(True, ~follows)[:len(ids)])
+    if not len(begin):
+        return ids, place
+    return ids[begin], (place[begin] & ~(_MOST_WINDOWS << 2)) | (np.add.reduceat(count, begin) << 2)
 
 
 def _runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
