@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +100,20 @@ def parse_record(data: bytes, offset: int = 0) -> tuple[dict[str, str], dict[str
     return head, http, payload, body + int(head["content-length"])
 
 
+def _uri(path: str) -> str:
+    """Spark writes local addresses with one slash, Arrow expects three."""
+    return re.sub(r"^(file:)?/+", "file:///", path)
+
+
+def _opens(path: str) -> bool:
+    """Whether Arrow can open files of this store."""
+    try:
+        fs.FileSystem.from_uri(_uri(path))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def _number(text: str | None) -> int | None:
     digits = re.search(r"-?\d+", text or "")
     return int(digits[0]) if digits else None
@@ -173,6 +188,9 @@ class Archive:
         Returns ``page_id``, ``url``, ``payload_bytes`` and ``payload_digest`` (of
         the full payload), ``record_type``, ``refers_to`` and, on demand, ``payload``
         (null for revisits).
+
+        Tasks read the ranges themselves where Arrow knows the store. In other
+        stores Spark reads the archive files, and the ranges are cut from them.
         """
         text_session(self.spark)
 
@@ -191,21 +209,27 @@ class Archive:
         if with_payload:
             names, kinds, schema = [*names, "payload"], [*kinds, pa.binary()], schema + ", payload binary"
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parsed(records: Iterator[bytes]) -> pa.RecordBatch:
+            rows = [_capture(record)[:len(names)] for record in records]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+        def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for file, places in zip(*map(pa.Array.to_pylist, batch.columns)):
+                    store, path = fs.FileSystem.from_uri(_uri(file))
+                    with store.open_input_file(path) as source:
+                        yield parsed(source.read_at(p["length"], p["offset"]) for p in places)
+
+        def cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for content, places in zip(*batch.columns):
-                    data, rows = memoryview(content.as_buffer()), []
-                    for place in places.as_py():
-                        record = bytes(data[place["offset"]:place["offset"] + place["length"]])
-                        rows.append(_capture(record)[:len(names)])
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-        # Archive files stay where they are; the index is joined to them.
-        return self._with_content(wanted).mapInArrow(read, schema)
-
-    def _with_content(self, wanted: DataFrame) -> DataFrame:
-        files = self.files().select("path", "content")
-        return files.join(staged(wanted, "record-ranges"), F.col("path") == F.col("file")).select("content", "ranges")
+                    data = memoryview(content.as_buffer())
+                    yield parsed(bytes(data[p["offset"]:p["offset"] + p["length"]]) for p in places.as_py())
+
+        if _opens(self.path):
+            return wanted.mapInArrow(read_ranges, schema)
+        files = self.files().select("path", "content").join(wanted, F.col("path") == F.col("file"))
+        return files.select("content", "ranges").mapInArrow(cut_ranges, schema)
 
     def lookup(self, url: str) -> list[dict]:
         """All captures of one address, oldest first, with payloads; revisits have none."""
