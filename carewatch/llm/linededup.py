@@ -20,11 +20,11 @@ WINDOW = 3
 
 
 def _windows(lines: Column, size: int) -> Column:
-    """Digests of every run of ``size`` lines; none for shorter texts."""
-    last = F.size(lines) - size + 1
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.slice(lines, i, size))
-    digests = F.transform(runs, lambda run: F.struct(F.xxhash64(run).alias("h"), F.hash(run).alias("g")))
-    return F.when(last > 0, digests)
+    """Digests of every run of ``size`` lines; none for shorter texts. Each line is hashed once."""
+    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line), F.hash(line)))
+    count = F.greatest(F.array_size(lines) - size + 1, F.lit(0))
+    runs = F.arrays_zip(*[F.slice(hashed, i + 1, count) for i in range(size)])
+    return F.transform(runs, lambda run: F.struct(F.xxhash64(run).alias("h"), F.hash(run).alias("g")))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -52,9 +52,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     gone = F.array_distinct(F.flatten(F.transform("covered_places", lambda p: F.sequence(p, p + size - 1))))
     covered = staged(covered.select("covered_key", gone.alias("covered_lines")), "covered-lines")
 
-    joined = docs.withColumn("covered_key", key).join(covered, "covered_key", "left")
-    left = F.filter(lines, lambda _, i: ~F.array_contains("covered_lines", i))
-    text = F.when(F.col("covered_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                         F.when(F.col(text_col).isNull(), 0).otherwise(F.array_size(lines)).cast("long").alias("n_lines"),
+    # Texts are dealt by document at any size, as the table of covered lines grows with them.
+    names = docs.columns
+    joined = (docs.withColumn("covered_key", key).join(covered.hint("merge"), "covered_key", "left")
+              .withColumn("split_lines", lines).withColumn("line_count", F.coalesce(F.array_size("split_lines"), F.lit(0))))
+    left = F.array_except(F.sequence(F.lit(0), F.col("line_count") - 1), "covered_lines")
+    text = F.when(F.col("covered_lines").isNull(), F.col(text_col)).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get("split_lines", i)), "\n"))
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in names],
+                         F.col("line_count").cast("long").alias("n_lines"),
                          F.coalesce(F.array_size("covered_lines"), F.lit(0)).cast("long").alias("n_removed"))
