@@ -24,7 +24,7 @@ from carewatch.llm.textbytes import Powers, mixed, per_value, pieces, prefix_sum
 BUCKET_BITS = 13
 #: Trusted texts the target is estimated from, at most.
 TRUSTED_ROWS = 20_000
-#: Added to each bucket's count, in both multinomials.
+#: Words per bucket, spread as in the raw corpus, that are added to the trusted counts.
 SMOOTHING = 1.0
 #: Mean log ratio below which a document is dropped.
 THRESHOLD = -0.08
@@ -124,13 +124,15 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
                                          ["bucket", "raw", "good"])
 
     sums = marked.mapInArrow(run, "bucket long, raw long, good long").groupBy("bucket").agg(F.sum("raw"), F.sum("good"))
-    raw, good = np.full((2, 1 << BUCKET_BITS), SMOOTHING)
+    raw, good = np.zeros((2, 1 << BUCKET_BITS))
     for bucket, n_raw, n_good in sums.collect():
         raw[bucket] += n_raw
         good[bucket] += n_good
-    if good.sum() == SMOOTHING * len(good):
+    if not good.any():
         return np.zeros(len(good))
-    return np.log(good / good.sum()) - np.log(raw / raw.sum())
+    raw = (raw + 1e-6) / (raw + 1e-6).sum()
+    good += SMOOTHING * len(good) * raw
+    return np.log(good / good.sum()) - np.log(raw)
 
 
 def judge(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

@@ -85,11 +85,13 @@ class Permutation:
         """Passes after which every number below ``n`` is back inside.
 
         A walk can only pass through the fewer than ``a`` numbers outside, so
-        following those is enough.
+        following those is enough. Some of them may go round in a circle outside,
+        which no walk from inside enters; they are left out once they are back.
         """
-        outside, passes = range(self.n, self.a * self.b), 1
+        outside, passes = [(y, y) for y in range(self.n, self.a * self.b)], 1
         while outside:
-            outside = [y for y in map(self.once, outside) if y >= self.n]
+            moved = [(start, self.once(y)) for start, y in outside]
+            outside = [(start, y) for start, y in moved if y >= self.n and y != start]
             passes += 1
         return passes
 
