@@ -2,9 +2,10 @@
 
 A message is JSON text under RFC 8259. ``try_parse_json`` gives a VARIANT and
 is strict about quoting, numbers, control characters, comments and trailing
-commas, but stops after the first complete value; ``json_shape`` adds the
-check that nothing but white space follows it. Everything stays inside the
-JVM: no Python per row.
+commas, but stops after the first complete value. So a message is parsed as
+the first element of an array whose second element is the message's hash.
+Text after a complete value puts something else in second place. Everything
+stays inside the JVM: no Python per row.
 """
 
 from __future__ import annotations
@@ -15,56 +16,42 @@ from pyspark.sql import functions as F
 # The four white-space characters RFC 8259 allows around tokens.
 JSON_WHITESPACE = " \t\n\r"
 
-# A complete JSON number, or one of the three literal names.
-JSON_SCALAR_PATTERN = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-
-
-def _trimmed(value: Column, side: str) -> Column:
-    return F.trim(value, F.lit(JSON_WHITESPACE)) if side == "BOTH" else (
-        F.ltrim(value, F.lit(JSON_WHITESPACE)) if side == "LEADING"
-        else F.rtrim(value, F.lit(JSON_WHITESPACE)))
-
 
 def parse_json(value: Column) -> Column:
-    """VARIANT of the text, or null when it is not JSON (first value only)."""
-    return F.try_parse_json(value)
+    """VARIANT of ``[value, hash]``, or null when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
 
 
 def json_shape(value: Column, parsed: Column) -> Column:
     """Classify a text: 'null', 'not_json', 'object', or 'other' (valid, not an object).
 
-    ``parsed`` must be ``parse_json(value)``. The first non-blank character
-    tells the kind of a parsed value; the last one must close it, which
-    rejects text after a complete value. Byte-level prefix and suffix tests
-    decide the usual case without copying the text; trimming is only tried
-    when the text starts or ends with white space.
+    ``parsed`` must be ``parse_json(value)``. Trimming is only tried when the
+    text does not start with a brace.
     """
-    def starts(ch: str) -> Column:
-        return value.startswith(ch) | _trimmed(value, "LEADING").startswith(ch)
+    complete = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(value))
+    is_object = value.startswith("{") | F.ltrim(value, F.lit(JSON_WHITESPACE)).startswith("{")
+    return (F.when(value.isNull(), F.lit("null"))
+            .when(~complete, F.lit("not_json"))
+            .when(is_object, F.lit("object"))
+            .otherwise(F.lit("other")))
 
-    def ends(ch: str) -> Column:
-        return value.endswith(ch) | _trimmed(value, "TRAILING").endswith(ch)
 
-    return (F.when(value.isNull(), F.lit("null"))
-            .when(parsed.isNull(), F.lit("not_json"))
-            .when(starts("{"), F.when(ends("}"), F.lit("object")).otherwise(F.lit("not_json")))
-            .when(starts("["), F.when(ends("]"), F.lit("other")).otherwise(F.lit("not_json")))
-            .when(starts('"'), F.when(ends('"'), F.lit("other")).otherwise(F.lit("not_json")))
-            .when(_trimmed(value, "BOTH").rlike(JSON_SCALAR_PATTERN), F.lit("other"))
-            .otherwise(F.lit("not_json")))
+def _inner(path: str) -> str:
+    """A path in the message as a path in what ``parse_json`` gives."""
+    return f"$[0]{path[1:]}"
 
 
 def field_text(parsed: Column, path: str) -> Column:
     """Text of the value at a JSON path: strings as is, numbers and literals
     as their text, objects and arrays as compact JSON; null when absent or
     JSON null. Field names match case exactly."""
-    return F.try_variant_get(parsed, path, "string")
+    return F.try_variant_get(parsed, _inner(path), "string")
 
 
 def field_text_array(parsed: Column, path: str) -> Column:
     """The array at a JSON path with each element as text (nulls kept), or
     null when the value there is absent or not an array."""
-    return F.try_variant_get(parsed, path, "array<string>")
+    return F.try_variant_get(parsed, _inner(path), "array<string>")
 
 
 def top_level_fields(parsed: Column) -> Column:
@@ -72,5 +59,5 @@ def top_level_fields(parsed: Column) -> Column:
 
     Values are as in ``field_text``; a repeated field keeps its last value.
     """
-    return F.map_filter(F.try_variant_get(parsed, "$", "map<string,string>"),
+    return F.map_filter(F.try_variant_get(parsed, _inner("$"), "map<string,string>"),
                         lambda k, v: v.isNotNull())

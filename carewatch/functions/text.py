@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain signed decimal integer: optional sign, then ASCII digits only.
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A plain signed decimal integer: optional sign, then ASCII digits only. ``\z`` is the end of
+# the text; ``$`` would also match before a final line end.
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a line, trailing empty fields removed."""
-    return F.split(F.regexp_replace(line, r",+$", ""), ",")
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",")
 
 
 def field(fields: Column, position: int) -> Column:

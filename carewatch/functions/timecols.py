@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The exact device-time shape: four-digit year, three fraction digits, literal T and Z.
-DEVICE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+DEVICE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 DEVICE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 # Output text form of event times.

@@ -37,8 +37,8 @@ def batch_sizes(classified: DataFrame, interval_s: int = 600) -> DataFrame:
                .groupBy(bucket(F.col("arrival_ts"), interval_s).alias("batch_id"), "seq")
                .agg(F.count(F.lit(1)).alias("copies"),
                     F.max(F.col("reason").isNull().cast("int")).alias("decoded"),
-                    F.max(((F.col("reason").isNull()) & (F.col("app_id") == FENCE_APP)
-                           & (F.col("msg_type") == POSITION_TYPE)).cast("int")).alias("positioning")))
+                    F.max(F.when(F.col("reason").isNull() & (F.col("app_id") == FENCE_APP)
+                                 & (F.col("msg_type") == POSITION_TYPE), 1).otherwise(0)).alias("positioning")))
     return per_seq.groupBy("batch_id").agg(
         F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_messages"),
         F.sum("decoded").cast("bigint").alias("n_decoded"),

@@ -8,6 +8,7 @@ and splits skewed sort-merge join partitions.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -59,14 +60,17 @@ def build_session(master: str = "local[*]", app_name: str = "carewatch",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh folder made and set.
+    It is the cluster's ``spark.checkpoint.dir``. A local session without one
+    gets a fresh folder. On a cluster that would scatter files over the
+    executors' own disks, so there it is an error.
     """
     current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="carewatch-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

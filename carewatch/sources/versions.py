@@ -1,7 +1,7 @@
 """Tables kept as numbered versions: each write adds a folder, nothing is removed.
 
 A job run writes ``<table>/v000001``, the next run ``v000002``, and readers
-take the highest version. Rerunning a job therefore replaces what readers
+take the highest version whose write finished. Rerunning a job therefore replaces what readers
 see without deleting or appending to an earlier run's files, and a run that
 fails half-way leaves the previous version whole. Folders are listed
 through Hadoop's file-system API, so the same code works on local disks,
@@ -17,18 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION = re.compile(r"^v(\d{6})$")
 
 
-def _listing(spark: SparkSession, folder: str) -> list[str]:
+def _listing(spark: SparkSession, folder: str, marker: str = "") -> list[str]:
+    """Names of the folders below ``folder`` that hold ``marker``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    return [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()
+            and (not marker or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)))]
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers present below a table folder, ascending."""
-    found = (VERSION.match(name) for name in _listing(spark, table_dir))
+def versions(spark: SparkSession, table_dir: str, finished: bool = True) -> list[int]:
+    """Version numbers below a table folder, ascending; by default those whose write finished."""
+    found = (VERSION.match(name) for name in _listing(spark, table_dir, "_SUCCESS" if finished else ""))
     return sorted(int(m.group(1)) for m in found if m)
 
 
@@ -47,7 +49,7 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     cannot overwrite each other.
     """
     spark = df.sparkSession
-    present = versions(spark, table_dir)
+    present = versions(spark, table_dir, finished=False)
     path = f"{table_dir.rstrip('/')}/v{(present[-1] + 1 if present else 1):06d}"
     df.write.mode("error").parquet(path)
     return path
