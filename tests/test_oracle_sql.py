@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from carewatch.plans import feed, geofence, inactivity, ingest, oracle, registry
+from carewatch.plans import feed, followup, geofence, inactivity, ingest, oracle, registry
 
 REPORTS = {
     **{name: getattr(ingest, name) for name in (
@@ -35,6 +35,9 @@ REPORTS = {
         "household_silence_summary", "activity_state_table", "inactivity_timeout_sweep",
         "low_battery_devices")},
     **{name: getattr(feed, name) for name in ("alarm_feed", "alarm_store_upsert")},
+    **{name: getattr(followup, name) for name in (
+        "card_open_outings", "crossing_order_audit", "leave_companions", "gateway_outages", "household_quiet_hours",
+        "inactivity_list_repair", "refuted_inactivity_alarms")},
 }
 
 TABLES = ("uplinks", "device_lines", "card_lines", "gateway_lines")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from carewatch.plans import feed, geofence, inactivity, ingest, registry
+from carewatch.plans import feed, followup, geofence, inactivity, ingest, registry
 
 BATCH_REPORTS = {
     name: getattr(module, name)
@@ -30,6 +30,8 @@ BATCH_REPORTS = {
                       "never_reporting_households", "household_silence_summary", "activity_state_table",
                       "inactivity_timeout_sweep", "low_battery_devices")),
         (feed, ("alarm_feed", "alarm_json")),
+        (followup, ("card_open_outings", "crossing_order_audit", "leave_companions", "gateway_outages",
+                    "household_quiet_hours", "inactivity_list_repair", "refuted_inactivity_alarms")),
     )
     for name in names
 }
