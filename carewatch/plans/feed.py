@@ -9,15 +9,16 @@ from carewatch.operators import geofence as g
 from carewatch.operators import inactivity as ia
 from carewatch.plans.geofence import run_geofence_job
 from carewatch.plans.inactivity import DEFAULT_TICKS, run_inactivity_job
-from carewatch.plans.inputs import inputs
+from carewatch.plans.inputs import inputs, stage_messages
 from carewatch.session import fresh_subdir
 from carewatch.sources import versions
 
 
 def alarm_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Both jobs' alarm tables in one feed: alarm_time, event_type, extend."""
-    geofence = run_geofence_job(spark, folder, fresh_subdir(spark, "geofence-job"), g.BATCH_SECONDS)
-    inactivity = run_inactivity_job(spark, folder, fresh_subdir(spark, "inactivity-job"))
+    messages = stage_messages(spark, inputs(spark, folder).uplinks, fresh_subdir(spark, "messages"))
+    geofence = run_geofence_job(spark, folder, fresh_subdir(spark, "geofence-job"), messages=messages)
+    inactivity = run_inactivity_job(spark, folder, fresh_subdir(spark, "inactivity-job"), messages=messages)
     return al.alarm_feed(geofence, inactivity)
 
 
@@ -27,10 +28,11 @@ def alarm_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_alarms(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Both jobs' alarms with their identity key, in envelope form."""
+    """Both jobs' alarms with their identity key, in envelope form, from one parse of the log."""
     src = inputs(spark, folder)
-    geofence = g.geofence_pipeline(src.decoded, src.cards, src.gateways)["alarms"]
-    activity = ia.household_activity(ia.device_activity(src.decoded), src.devices)
+    decoded, _ = stage_messages(spark, src.uplinks, fresh_subdir(spark, "messages"))
+    geofence = g.geofence_pipeline(decoded, src.cards, src.gateways)["alarms"]
+    activity = ia.household_activity(ia.device_activity(decoded), src.devices)
     inactivity = ia.inactivity_alarms(ia.household_timeline(src.roster, activity, DEFAULT_TICKS), DEFAULT_TICKS)
     return al.keyed_geofence(geofence), al.keyed_inactivity(inactivity)
 

@@ -120,7 +120,8 @@ def unseen_monitored_cards(spark: SparkSession, folder: str) -> DataFrame:
     return g.unseen_monitored_cards(src.cards, stages["observations"], stages["sightings"])
 
 
-def run_geofence_job(spark: SparkSession, folder: str, out_dir: str, interval_s=g.BATCH_SECONDS) -> DataFrame:
+def run_geofence_job(spark: SparkSession, folder: str, out_dir: str, interval_s=g.BATCH_SECONDS,
+                     messages: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The whole geofence job over stored files; writes and returns the alarm table.
 
     Validates the interval, parses the card and reader registries (their bad
@@ -130,7 +131,8 @@ def run_geofence_job(spark: SparkSession, folder: str, out_dir: str, interval_s=
     form to ``alarms``, all below ``out_dir``. Each table gets a new version
     per run (``sources.versions``), so reruns replace what readers see and
     nothing is deleted. The log is parsed once, into ``messages``, and every
-    table reads from that.
+    table reads from that. Give ``messages``, the result of ``stage_messages``,
+    if the log is parsed already.
     """
     from carewatch.operators import registry
     from carewatch.plans.inputs import stage_messages
@@ -139,7 +141,7 @@ def run_geofence_job(spark: SparkSession, folder: str, out_dir: str, interval_s=
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
     write_version(registry.registry_rejects(None, src.card_lines, src.gateway_lines), f"{out}/registry_rejects")
-    decoded, rejects = stage_messages(spark, src.uplinks, f"{out}/messages")
+    decoded, rejects = messages or stage_messages(spark, src.uplinks, f"{out}/messages")
     write_version(rejects, f"{out}/uplink_rejects")
     write_version(g.event_time_rejects(decoded), f"{out}/event_time_rejects")
     alarms = g.geofence_pipeline(decoded, src.cards, src.gateways, interval_s)["alarms"]

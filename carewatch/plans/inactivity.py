@@ -110,14 +110,16 @@ def inactivity_timeout_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_inactivity_job(spark: SparkSession, folder: str, out_dir: str, interval_s=3600, timeout_s=86400,
-                       every=3, start=492336, end=493007) -> DataFrame:
+                       every=3, start=492336, end=493007,
+                       messages: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The whole inactivity job over stored files; writes and returns the alarm table.
 
     Validates the parameters (whole numbers), parses both device lists
     (bad lines go to ``registry_rejects``), decodes the log (undecodable
     messages go to ``uplink_rejects``), seeds every roster household at the
     first tick, and writes the throttled alarms in envelope form to
-    ``alarms``, all below ``out_dir``, each as a new version per run.
+    ``alarms``, all below ``out_dir``, each as a new version per run. Give
+    ``messages``, the result of ``stage_messages``, if the log is parsed already.
     """
     from carewatch.operators import registry
     from carewatch.plans.inputs import stage_messages
@@ -126,7 +128,7 @@ def run_inactivity_job(spark: SparkSession, folder: str, out_dir: str, interval_
     src = inputs(spark, folder)
     out = out_dir.rstrip("/")
     write_version(registry.registry_rejects(src.device_lines, None, None), f"{out}/registry_rejects")
-    decoded, rejects = stage_messages(spark, src.uplinks, f"{out}/messages")
+    decoded, rejects = messages or stage_messages(spark, src.uplinks, f"{out}/messages")
     write_version(rejects, f"{out}/uplink_rejects")
     activity = ia.household_activity(ia.device_activity(decoded, ticks.interval_s), src.devices)
     timeline = ia.household_timeline(src.roster, activity, ticks)
