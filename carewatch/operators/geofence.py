@@ -280,6 +280,19 @@ def merge_position_table(table: DataFrame, batch_positions: DataFrame) -> DataFr
     return merged.select(*KEY, "m.*")
 
 
+def continued_positions(table: DataFrame, observations: DataFrame, first_batch: int) -> DataFrame:
+    """``position_state`` of new observations, going on from a position state table.
+
+    A key's last accepted position holds its newest time, so that one row
+    stands for everything before ``first_batch``.
+    """
+    stored = table.select(
+        F.col("last_seq").alias("seq"), F.col("last_batch_id").alias("batch_id"), "card_id",
+        F.col("last_gateway_id").alias("gateway_id"), "block", F.lit(None).cast("string").alias("location"),
+        F.col("last_zone").alias("zone"), F.col("last_event_ts").alias("event_ts"))
+    return position_state(observations.unionByName(stored)).where(F.col("batch_id") >= first_batch)
+
+
 def cards_outside(table: DataFrame) -> DataFrame:
     """Keys whose latest accepted position is outside (zone 1)."""
     return (table.where(F.col("last_zone") == 1)

@@ -90,7 +90,15 @@ def silent_devices(devices: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def household_timeline(roster: DataFrame, hh_activity: DataFrame, ticks: TickRange) -> DataFrame:
-    """One row per household and active tick (the seed included).
+    """The timeline of households that all count as active at the first tick."""
+    return continued_timeline(seed_household_state(roster, ticks), hh_activity, ticks)
+
+
+def continued_timeline(state: DataFrame, hh_activity: DataFrame, ticks: TickRange) -> DataFrame:
+    """One row per household and active tick, the last one of the stored state included.
+
+    ``state`` is a household state table as it was before the first tick (or
+    seeded at it); sessions and counters go on from there.
 
     Columns: household, tick, has_activity, n_messages, mc, hw (messages at
     the tick), next_tick (the next active tick, or end + 1), session_start,
@@ -101,11 +109,11 @@ def household_timeline(roster: DataFrame, hh_activity: DataFrame, ticks: TickRan
         F.sum(F.when(F.col("sensor_type") == DOOR_TYPE, F.col("n_messages")).otherwise(0)).alias("mc"),
         F.sum(F.when(F.col("sensor_type") == MOTION_TYPE, F.col("n_messages")).otherwise(0)).alias("hw"),
         F.lit(True).alias("has_activity"))
-    seeds = roster.select("household", F.lit(ticks.start).cast("bigint").alias("tick"),
-                          F.lit(0).cast("bigint").alias("n_messages"), F.lit(0).cast("bigint").alias("mc"),
-                          F.lit(0).cast("bigint").alias("hw"), F.lit(False).alias("has_activity"))
-    merged = (per_tick.unionByName(seeds).groupBy("household", "tick")
-              .agg(F.sum("n_messages").alias("n_messages"), F.sum("mc").alias("mc"),
+    seeds = state.select("household", F.col("last_active_tick").alias("tick"), F.col("session_start").alias("since"),
+                         F.lit(0).cast("bigint").alias("n_messages"), F.col("mc_total").alias("mc"),
+                         F.col("hw_total").alias("hw"), F.lit(False).alias("has_activity"))
+    merged = (per_tick.withColumn("since", F.col("tick")).unionByName(seeds).groupBy("household", "tick")
+              .agg(F.min("since").alias("since"), F.sum("n_messages").alias("n_messages"), F.sum("mc").alias("mc"),
                    F.sum("hw").alias("hw"), F.max("has_activity").alias("has_activity")))
     by_tick = Window.partitionBy("household").orderBy("tick")
     gap = F.col("tick") - F.lag("tick").over(by_tick)
@@ -118,7 +126,7 @@ def household_timeline(roster: DataFrame, hh_activity: DataFrame, ticks: TickRan
         .rowsBetween(Window.unboundedPreceding, 0)
     return marked.select(
         "household", "tick", "has_activity", "n_messages", "mc", "hw", "next_tick",
-        F.min("tick").over(in_session).alias("session_start"),
+        F.min("since").over(in_session).alias("session_start"),
         F.sum("mc").over(in_session).alias("mc_total"),
         F.sum("hw").over(in_session).alias("hw_total"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION = re.compile(r"^v(\d{6})$")
 
 
-def _listing(spark: SparkSession, folder: str, marker: str = "") -> list[str]:
+def subfolders(spark: SparkSession, folder: str, marker: str = "") -> list[str]:
     """Names of the folders below ``folder`` that hold ``marker``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -30,7 +30,7 @@ def _listing(spark: SparkSession, folder: str, marker: str = "") -> list[str]:
 
 def versions(spark: SparkSession, table_dir: str, finished: bool = True) -> list[int]:
     """Version numbers below a table folder, ascending; by default those whose write finished."""
-    found = (VERSION.match(name) for name in _listing(spark, table_dir, "_SUCCESS" if finished else ""))
+    found = (VERSION.match(name) for name in subfolders(spark, table_dir, "_SUCCESS" if finished else ""))
     return sorted(int(m.group(1)) for m in found if m)
 
 
@@ -42,7 +42,7 @@ def latest_path(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/v{present[-1]:06d}"
 
 
-def write_version(df: DataFrame, table_dir: str) -> str:
+def write_version(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write a DataFrame as the next version of a table; returns its folder.
 
     The write refuses to touch an existing folder, so two concurrent writers
@@ -51,7 +51,7 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     spark = df.sparkSession
     present = versions(spark, table_dir, finished=False)
     path = f"{table_dir.rstrip('/')}/v{(present[-1] + 1 if present else 1):06d}"
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
