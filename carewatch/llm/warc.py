@@ -16,11 +16,14 @@ Records are not compressed, so a byte range is a whole record.
 from __future__ import annotations
 
 import bisect
+import io
 import json
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -34,6 +37,10 @@ from carewatch.session import fresh_subdir
 #: Records in one archive file and entries in one index block.
 FILE_RECORDS = 4000
 BLOCK_ENTRIES = 1000
+#: Payloads are handed on in batches of this many records.
+PAYLOAD_ROWS = 64
+#: Bytes fetched at a time when an archive file is indexed.
+FETCH_BYTES = 4 << 20
 _END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _HEADER = re.compile(rb"^([A-Za-z-]+): *(.*?)\r?$", re.M)
@@ -88,16 +95,30 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
         F.octet_length(block).cast("string"), F.lit(_END), block).alias("value"))
 
 
-def parse_record(data: bytes, offset: int = 0) -> tuple[dict[str, str], dict[str, str], int, int]:
-    """The record at ``offset``: its headers, its HTTP headers, and where its payload starts and ends."""
-    def headers(start: int) -> tuple[dict[str, str], int]:
-        end = data.index(b"\r\n\r\n", start)
-        found = _HEADER.findall(data, start, end + 2)
-        return {k.decode().lower(): v.decode() for k, v in found}, end + 4
+def _fields(lines: bytes) -> dict[str, str]:
+    return {name.decode().lower(): value.decode() for name, value in _HEADER.findall(lines)}
 
-    head, body = headers(offset)
-    http, payload = headers(body)
-    return head, http, payload, body + int(head["content-length"])
+
+def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """Headers, HTTP headers and payload of one record."""
+    head, http, payload = record.split(b"\r\n\r\n", 2)
+    return _fields(head), _fields(http), payload
+
+
+def scan_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], int, int]]:
+    """Headers, offset and length of every record in an archive file. What follows the headers is skipped."""
+    offset = 0
+    while True:
+        head = b""
+        while (line := archive.readline()).strip():
+            head += line
+        if not head:
+            return
+        fields = _fields(head)
+        length = len(head) + len(line) + int(fields["content-length"])
+        yield fields, offset, length
+        offset += length + len(_END)
+        archive.seek(offset)
 
 
 def _uri(path: str) -> str:
@@ -120,22 +141,31 @@ def _number(text: str | None) -> int | None:
 
 
 def index_entries(archives: DataFrame) -> DataFrame:
-    """``key``, ``date``, ``page_id``, ``file``, ``offset`` and ``length`` of every record in whole archive files."""
+    """``key``, ``date``, ``page_id``, ``file``, ``offset`` and ``length`` of every record in archive files.
+
+    ``archives`` has the files' ``path``, and their ``content`` if tasks cannot open them.
+    """
+    def opened(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
+        for row, name in enumerate(batch.column(0).to_pylist()):
+            if batch.num_columns > 1:
+                yield name, io.BytesIO(batch.column(1)[row].as_py())
+            else:
+                store, path = fs.FileSystem.from_uri(_uri(name))
+                with store.open_input_file(path) as source:
+                    yield name, io.BufferedReader(source, FETCH_BYTES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, at, rows = content.as_py(), 0, []
-                while at < len(data):
-                    head, _, _, end = parse_record(data, at)
-                    rows.append((surt_key(head.get("warc-target-uri")), head["warc-date"],
-                                 _number(head["warc-record-id"]), name, at, end - at))
-                    at = end + len(_END)
+            for name, archive in opened(batch):
+                rows = [(surt_key(head.get("warc-target-uri")), head["warc-date"], _number(head["warc-record-id"]),
+                         name, offset, length) for head, offset, length in scan_records(archive)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], kinds)
 
     kinds = pa.schema([("key", pa.string()), ("date", pa.string()), ("page_id", pa.int64()), ("file", pa.string()),
                        ("offset", pa.int64()), ("length", pa.int64())])
-    return archives.select("path", "content").mapInArrow(
+    text_session(archives.sparkSession)
+    return archives.mapInArrow(
         run, "key string, date string, page_id long, file string, offset long, length long")
 
 
@@ -177,7 +207,9 @@ class Archive:
     path: str
 
     def files(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(f"{self.path}/records")
+        """``path`` of every archive file, with its ``content`` where tasks cannot open the store themselves."""
+        found = self.spark.read.format("binaryFile").load(f"{self.path}/records")
+        return found.select("path") if _opens(self.path) else found.select("path", "content")
 
     def index(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/index")
@@ -209,26 +241,27 @@ class Archive:
         if with_payload:
             names, kinds, schema = [*names, "payload"], [*kinds, pa.binary()], schema + ", payload binary"
 
-        def parsed(records: Iterator[bytes]) -> pa.RecordBatch:
-            rows = [_capture(record)[:len(names)] for record in records]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        def parsed(records: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+            rows = (_capture(record)[:len(names)] for record in records)
+            while some := list(islice(rows, PAYLOAD_ROWS if with_payload else None)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), kinds)], names)
 
         def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for file, places in zip(*map(pa.Array.to_pylist, batch.columns)):
                     store, path = fs.FileSystem.from_uri(_uri(file))
                     with store.open_input_file(path) as source:
-                        yield parsed(source.read_at(p["length"], p["offset"]) for p in places)
+                        yield from parsed(source.read_at(p["length"], p["offset"]) for p in places)
 
         def cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for content, places in zip(*batch.columns):
                     data = memoryview(content.as_buffer())
-                    yield parsed(bytes(data[p["offset"]:p["offset"] + p["length"]]) for p in places.as_py())
+                    yield from parsed(bytes(data[p["offset"]:p["offset"] + p["length"]]) for p in places.as_py())
 
         if _opens(self.path):
             return wanted.mapInArrow(read_ranges, schema)
-        files = self.files().select("path", "content").join(wanted, F.col("path") == F.col("file"))
+        files = self.files().join(wanted, F.col("path") == F.col("file"))
         return files.select("content", "ranges").mapInArrow(cut_ranges, schema)
 
     def lookup(self, url: str) -> list[dict]:
@@ -261,11 +294,11 @@ class Archive:
 
 
 def _capture(record: bytes) -> tuple:
-    head, http, start, end = parse_record(record)
+    head, http, payload = parse_record(record)
     revisit = head["warc-type"] == "revisit"
     return (_number(head["warc-record-id"]), head["warc-target-uri"], int(http["content-length"]),
             head["warc-payload-digest"].removeprefix("sha1:"), head["warc-type"],
-            _number(head.get("warc-refers-to")), None if revisit else record[start:end])
+            _number(head.get("warc-refers-to")), None if revisit else payload)
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",

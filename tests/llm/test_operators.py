@@ -285,12 +285,15 @@ def test_archive_round_trip(spark, monkeypatch):
     last = {digest(t): i for i, _, t in rows}
     want = {i: (len((t or "").encode()), digest(t), *(("response", None) if last[digest(t)] == i else ("revisit", last[digest(t)])))
             for i, _, t in rows}
+    places = []
     for opens in (True, False):  # ranges read in place, and cut from files that Spark reads
         monkeypatch.setattr(warc, "_opens", lambda _: opens)
+        places.append(sorted(tuple(r) for r in warc.index_entries(archive.files()).collect()))
         found = archive.captures(with_payload=True).collect()
         assert {r["page_id"]: tuple(r[2:6]) for r in found} == want
         assert {r["page_id"]: bytes(r["payload"]).decode() for r in found if r["payload"] is not None} == {
             i: t or "" for i, _, t in rows if last[digest(t)] == i}
+    assert places[0] == places[1] and len(places[0]) == len(rows)
     assert [r["page_id"] for r in archive.lookup("https://b.org/x")] == [1, 5, 6]
     assert archive.lookup("http://b.org/x")[1]["payload"].decode() == long
     assert archive.lookup("http://nowhere.org/") == []
