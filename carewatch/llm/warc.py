@@ -37,6 +37,8 @@ from carewatch.session import fresh_subdir
 #: Records in one archive file and entries in one index block.
 FILE_RECORDS = 4000
 BLOCK_ENTRIES = 1000
+#: Archive files that one task reads captures from, on average.
+TASK_FILES = 4
 #: Payloads are handed on in batches of this many records.
 PAYLOAD_ROWS = 64
 #: Bytes fetched at a time when an archive file is indexed.
@@ -233,8 +235,10 @@ class Archive:
                     yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows]) for i in (3, 4, 5)],
                                                      ["file", "offset", "length"])
 
+        # Ranges are tiny next to the records, so the number of tasks follows the files, not the size of this shuffle.
+        tasks = max(1, -(-self.files().select("path").count() // TASK_FILES))
         wanted = (self.index().select("packed").mapInArrow(ranges, "file string, offset long, length long")
-                  .groupBy("file").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges")))
+                  .repartition(tasks, "file").groupBy("file").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges")))
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
         kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
