@@ -241,12 +241,13 @@ def household_state(timeline: DataFrame, ticks: TickRange) -> DataFrame:
 
 
 def merge_household_state(table: DataFrame, updates: DataFrame, ticks: TickRange) -> DataFrame:
-    """Upsert one tick's counter rows (household, tick, session_start, mc_total, hw_total)."""
+    """Upsert counter rows (household, tick, session_start, mc_total, hw_total); activity in the first tick beats the seed."""
     current = table.select("household", F.col("last_active_tick").alias("tick"),
                            "session_start", "mc_total", "hw_total")
     merged = (current.unionByName(updates.select("household", "tick", "session_start", "mc_total", "hw_total"))
               .groupBy("household")
-              .agg(F.max_by(F.struct("tick", "session_start", "mc_total", "hw_total"), F.col("tick")).alias("s")))
+              .agg(F.max_by(F.struct("tick", "session_start", "mc_total", "hw_total"),
+                            F.struct("tick", "mc_total", "hw_total")).alias("s")))
     return merged.select(
         "household", F.col("s.tick").alias("last_active_tick"), "s.session_start", "s.mc_total", "s.hw_total",
         (F.lit(ticks.end) - F.col("s.tick") > ticks.k).alias("silent_at_end"))
