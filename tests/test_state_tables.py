@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from carewatch.operators import geofence as g, inactivity as ia
 from carewatch.plans import geofence, inactivity
 from carewatch.plans.state_tables import upserted_by_day
+from carewatch.streaming.runner import state_sizes
 
 TICKS = ia.TickRange()
 LAST_TICK = TICKS.start + 3 * 24 - 1
@@ -31,3 +33,12 @@ def test_households(spark, tables_dir, tmp_path):
     table = upserted_by_day(ia.seed_household_state(seed, TICKS), ia.activity_counters(timeline), "tick",
                             TICKS.interval_s, lambda t, day: ia.merge_household_state(t, day, TICKS), str(tmp_path))
     assert _rows(table) == _rows(ia.household_state(timeline, TICKS))
+
+
+def test_state_sizes(spark):
+    def state(name, keys, **metrics):
+        return SimpleNamespace(operatorName=name, numRowsTotal=keys, memoryUsedBytes=10, customMetrics=metrics)
+    reports = [SimpleNamespace(batchId=0, stateOperators=[state("dedupe", 3, rocksdbSstFileSize=7), state("own", 2)]),
+               SimpleNamespace(batchId=1, stateOperators=[])]
+    found = state_sizes(spark, "job", SimpleNamespace(recentProgress=reports)).collect()
+    assert sorted(map(tuple, found)) == [("job", 0, 0, "dedupe", 3, 10, 7), ("job", 0, 1, "own", 2, 10, 0)]
