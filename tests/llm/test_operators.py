@@ -156,21 +156,58 @@ def test_permutation_and_shards(spark, docs, odd, empty):
         sharding.shuffle_into_shards(docs, order, 7).select("doc_id", "shard", "slot").collect())
 
 
+def without_passages(texts):
+    """What is left of each text, its number of lines, and how many of them lost text."""
+    seen, want = set(), []
+    for text in texts:
+        lines = text.split("\n") if text is not None else []
+        pieces, windows = [], []
+        for at, line in enumerate(lines):
+            parts = re.split(r"(?:(?<=[.!?…] )|(?<=[。！？]))(?!\Z)", line) if len(line) >= 200 else [line]
+            if len(line) >= 200 and len(parts) < 3:
+                windows.append((len(pieces), len(parts), ("line", line)))
+            pieces += [(at, part, part.strip(" ") if len(parts) > 1 else part) for part in parts]
+        same = [p[2] for p in pieces]
+        windows += [(at, 3, tuple(same[at:at + 3])) for at in range(len(same) - 2)]
+        if 0 < len(same) < 3:
+            windows.append((0, len(same), ("text", *same)))
+        gone = set()
+        for at, count, window in sorted(windows, key=lambda w: w[:2]):
+            if window in seen:
+                gone.update(range(at, at + count))
+            seen.add(window)
+        left = defaultdict(str)
+        for at, (line, part, _) in enumerate(pieces):
+            if at not in gone:
+                left[line] += part
+        kept = {line for at, (line, *_) in enumerate(pieces) if at not in gone}
+        want.append((text if text is None else "\n".join(left[x] for x in sorted(kept)), len(lines),
+                     len({pieces[at][0] for at in gone})))
+    return want
+
+
+def passages_left(docs):
+    rows = linededup.drop_repeated_passages(docs).select("doc_id", "text", "n_lines", "n_removed").collect()
+    return [tuple(r[1:]) for r in sorted(rows, key=lambda r: r[0])]
+
+
 def test_repeated_passages(docs, empty, odd, texts):
-    seen, want = set(), {}
-    for i, text in enumerate(texts):
-        lines, gone = text.split("\n") if text is not None else [], set()
-        for at in range(len(lines) - 2):
-            if tuple(lines[at:at + 3]) in seen:
-                gone.update(range(at, at + 3))
-            seen.add(tuple(lines[at:at + 3]))
-        want[i] = (text if text is None else "\n".join(x for at, x in enumerate(lines) if at not in gone), len(lines), len(gone))
-    got = linededup.drop_repeated_passages(docs).select("doc_id", "text", "n_lines", "n_removed").collect()
-    assert {r[0]: tuple(r[1:]) for r in got} == want and any(w[2] for w in want.values())
+    want = without_passages(texts)
+    assert passages_left(docs) == want and any(w[2] for w in want)
     assert linededup.drop_repeated_passages(empty).count() == 0
     assert linededup.drop_repeated_passages(odd).count() == 6
 
 
+def test_repeated_passages_in_few_lines(spark):
+    one, two, three, four, five = (f"{w} " + "river stone light " * 4 + "end. " for w in "One Two Three Four Five".split())
+    long = "paper glass " * 20
+    texts = ["short\ntext", "short\ntext", "short", one + two + three + four, "Own.\n" + five + two + three + four + "Last.",
+             f"a\n{long}\nb\nc", f"d\n{long}\ne\nf", "a\nb\nd"]
+    want = without_passages(texts)
+    assert [w[0] for w in want] == [*texts[:1], "", *texts[2:4], "Own.\n" + five + "Last.", texts[5], "d\ne\nf", texts[7]]
+    assert passages_left(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
+
+
 def test_quality_counts(docs, empty, odd, texts):
     ratios = quality.log_ratios(docs, docs.where("doc_id % 2 = 0"))
     for row in quality.judge(docs, ratios).collect():
