@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carewatch.llm.staging import text_session
+from carewatch.llm.staging import staged, text_session
 from carewatch.llm.textbytes import Powers, mixed, pieces, prefix_sums, span_hashes, utf8_values
 
 #: Bytes of the strings that anchors are chosen from at each level, as shares of the window; the last is a window itself.
@@ -232,6 +232,15 @@ def _tag(text: Column) -> Column:
     return F.hash(text).bitwiseAND(F.lit(0xFFFF)).cast("long")
 
 
+def _distinct(docs: DataFrame) -> DataFrame:
+    """One row per id and text. If any id repeats, ``copies`` tells how many rows each one stands for."""
+    repeated = staged(docs.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    merged = docs.join(repeated, "id", "left_semi").groupBy("id", "tag", "text").agg(F.count("*").alias("copies"))
+    return docs.join(repeated, "id", "left_anti").withColumn("copies", F.lit(1).cast("long")).unionByName(merged)
+
+
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
                           keep_text: bool = True) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that also starts earlier.
@@ -252,9 +261,11 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.coalesce(F.col(text_col), F.lit(""))
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(largest)).alias("id"),
                        _tag(text).alias("tag"), text.alias("text"))
+    # A row must not count as an earlier copy of an equal row, or no copy of the text would be left.
+    docs = _distinct(docs)
     # Texts are dealt by document once; every level and the removal read that same exchange.
     texts = docs.repartition("id", "tag")
-    parts, covered = docs, None
+    parts, covered = docs.select("id", "tag", "text"), None
     for share in LEVELS:
         decided = _resolved(_runs(parts, length, max(1, round(share * length))))
         found = decided.where("covered").select("id", "place")
@@ -278,5 +289,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 4 + [pa.string()] * 2)], names)
 
-    joined = texts.join(_by_document(covered), ["id", "tag"], "left").select("id", "text", "places")
-    return joined.mapInArrow(run, ", ".join(f"{n} {'string' if n.startswith('kept') else 'long'}" for n in names))
+    joined = texts.join(_by_document(covered), ["id", "tag"], "left")
+    if "copies" in joined.columns:
+        joined = joined.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return joined.select("id", "text", "places").mapInArrow(run, ", ".join(f"{n} {'string' if n.startswith('kept') else 'long'}" for n in names))

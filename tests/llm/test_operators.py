@@ -72,6 +72,15 @@ def test_repeated_strings(docs, empty, odd, texts):
     assert substrings.drop_repeated_strings(odd).count() == 6
 
 
+def test_repeated_rows_keep_one_copy_of_their_strings(spark):
+    rng = random.Random(7)
+    a, b, c = (" ".join(rng.choices(WORDS, k=60)) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, c), (None, c)]
+    found = substrings.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted((r["id"] or 9, r["kept_text"]) for r in found)
+    assert left == sorted([(1, a), (1, a), (1, b), (2, ""), (9, c), (9, c)])
+
+
 def test_near_duplicates(docs, empty, odd, texts):
     marks = [simhash.simhash((t or "").encode()) & (1 << 64) - 1 for t in texts]
     group = list(range(len(texts)))
