@@ -204,9 +204,21 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """Keep one row of each near-duplicate group, the one with the smallest id.
 
-    Only the ids of dropped rows are joined with the texts. Rows with a null
-    id are kept, as no id tells them apart.
+    Null ids come last. Rows that share an id are told apart by a hash of the
+    text. Of rows that share both, the one with the smallest other columns
+    stays. Only the keys of rows are joined with the texts.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, distance)
-    dropped = staged(groups.where("id <> component_id").select(F.col("id").alias(id_col)), "near-duplicates")
-    return docs.join(dropped, id_col, "left_anti")
+    names, key = docs.columns, ["row_hash", "row_check"]
+    keyed = docs.withColumns({"row_hash": F.xxhash64(id_col, text_col), "row_check": F.hash(id_col, text_col)})
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), *key)
+    groups = staged(near_duplicate_groups(keyed.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text",
+                                          shingle_words, distance), "near-duplicate-groups")
+    dropped = groups.where("id <> component_id").select("id.row_hash", "id.row_check")
+    repeated = staged(groups.where("id = component_id").groupBy("id.row_hash", "id.row_check").count()
+                      .where("count > 1").select(*key), "repeated-rows")
+    kept = keyed.join(staged(dropped, "near-duplicates"), key, "left_anti")
+    if repeated.isEmpty():
+        return kept.select(*names)
+    first = (kept.join(repeated, key, "left_semi").groupBy(*key).agg(F.min(F.struct(*names)).alias("row"))
+             .select("row.*"))
+    return kept.join(repeated, key, "left_anti").select(*names).unionByName(first)

@@ -93,6 +93,16 @@ def test_near_duplicates(docs, empty, odd, texts):
     assert simhash.near_duplicate_groups(odd).count() == 6
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(1, a, "y"), (1, a, "x"), (2, a, "x"), (2, b, "x"), (None, b, "x"), (None, c, "x"), (None, c, "x"), (None, d, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.drop_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a, "x"), (2, b, "x"), (None, c, "x"), (None, d, None)])
+
+
 def test_near_links_connect_what_all_pairs_connect(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK_ROWS", 16)  # so that crowded buckets are compared in blocks
     rng = random.Random(3)
