@@ -99,16 +99,30 @@ def cut_spans(text: str | None, positions: list[int]) -> str | None:
     return (bytes(kept) + data[end:]).decode()
 
 
+def long_runs(positions: list[int], longest: int) -> list[int]:
+    """Those of the sorted ``positions`` that lie in a run of more than ``longest`` adjacent ones."""
+    found, begin = [], 0
+    for end in range(1, len(positions) + 1):
+        if end == len(positions) or positions[end] != positions[end - 1] + 1:
+            if end - begin > longest:
+                found += positions[begin:end]
+            begin = end
+    return found
+
+
 def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", window: int = 13,
                   coverage: float = 0.05, longest: int | None = None, **names: str) -> DataFrame:
     """The documents without benchmark text, in the columns of ``docs``.
 
     Documents whose hit words reach ``coverage`` go. If ``longest`` is given,
-    documents with more hit words than that lose those words and keep the rest.
+    the others lose every run of more than ``longest`` adjacent hit words and
+    keep the rest.
     """
     kept = mark_hits(docs, items, text_col, window, **names).where(~is_contaminated(coverage))
     if longest is not None:
-        cut = F.udf(cut_spans, "string")
-        kept = kept.withColumn(text_col, F.when(F.size("hit_words") > longest, cut(text_col, "hit_words"))
+        cut = F.udf(lambda text, positions: cut_spans(text, long_runs(positions or [], longest)), "string")
+        # Only texts that may lose words are handed to Python.
+        hit = F.size("hit_words") > longest
+        kept = kept.withColumn(text_col, F.when(hit, cut(F.when(hit, F.col(text_col)), F.when(hit, F.col("hit_words"))))
                                .otherwise(F.col(text_col)))
     return kept.select(*docs.columns)

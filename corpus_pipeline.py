@@ -15,6 +15,9 @@ from carewatch.llm.queries import SHARDS
 from carewatch.llm.staging import staged
 from carewatch.sources.tables import table_path
 
+#: Adjacent benchmark words that a document may keep: one less than a window of the search.
+BENCHMARK_WORDS = 12
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language is not recognised."""
@@ -27,8 +30,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat benchmark items."""
-    return decontaminate.decontaminate(docs, spark.read.parquet(table_path(folder, "benchmark")))
+    """Drop documents that consist of benchmark items to a good part, and cut longer passages of them from the others."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return decontaminate.decontaminate(docs, items, longest=BENCHMARK_WORDS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,17 @@ def test_stages_keep_the_columns(spark, tables_dir):
         assert stage(spark, docs, tables_dir).columns == docs.columns
 
 
+def test_benchmark_passages_are_cut_from_documents_that_stay(spark, tmp_path):
+    """The texts are made up for the test."""
+    passage, short = " ".join(f"q{i}" for i in range(15)), "alpha beta"
+    spark.createDataFrame([(1, passage), (2, short)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    own = " ".join(f"w{i}" for i in range(400))
+    texts = [f"{own} {passage} end", " ".join([own] + [f"{short} x"] * 7), own, passage, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r[0]: r[1] for r in corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()}
+    assert left == {0: f"{own}  end", 1: texts[1], 2: own, 4: None}
+
+
 def test_pipeline_places_every_row_once(spark, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).select("doc_id", "shard", "slot").collect()
     assert rows and len({(r["shard"], r["slot"]) for r in rows}) == len(rows)
