@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewatch.llm import (decontaminate, langid, linededup, mainhtml, mixing, quality, sharding, simhash, substrings,
+from carewatch.llm import (chatformat, decontaminate, langid, linededup, mainhtml, mixing, quality, sharding, simhash, substrings,
                            warc)
 from carewatch.sources.tables import table_path
 
@@ -97,3 +97,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = mixing.mix(_table(spark, folder, "documents"))
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def conversation_digests(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Format conversations with one template, then read turns and trained texts back from the result.
+
+    ``rows`` holds one turn each (conv_id, turn, role, text), ``records`` whole
+    conversations as JSON of any known layout (conv_id, record).
+    """
+    turns = (chatformat.canonical_turns(rows, "conv_id", F.struct("turn", "role", "text"))
+             .unionByName(chatformat.canonical_turns(records, "conv_id", F.col("record"))))
+    said = chatformat.read_turns(F.col("formatted"))
+    trained = F.array_join(chatformat.read_trained(F.col("formatted"), F.col("loss_spans")), "")
+    read = chatformat.format_conversations(turns).select(
+        "conv_id", said.alias("turns"), trained.alias("trained"), F.char_length("formatted").cast("long").alias("formatted_chars"))
+    all_text = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(all_text, 256).alias("turns_sha256"), F.char_length("trained").cast("long").alias("loss_chars"),
+                       F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
