@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewatch.llm import (chatformat, decontaminate, langid, linededup, mainhtml, mixing, quality, sharding, simhash, substrings,
+from carewatch.llm import (chatformat, decontaminate, langid, linededup, mainhtml, merkle, mixing, quality, sharding, simhash, substrings,
                            warc)
 from carewatch.sources.tables import table_path
 
@@ -115,3 +115,22 @@ def conversation_digests(rows: DataFrame, records: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                        F.sha2(all_text, 256).alias("turns_sha256"), F.char_length("trained").cast("long").alias("loss_chars"),
                        F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def document_digest() -> Column:
+    """Hash of a row of ``documents``."""
+    return merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", "text")))
+
+
+def manifest_proofs(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Prove every document against a manifest of all documents, grouped by language.
+
+    ``found`` (doc_id, found_leaf) holds hashes of documents as they were found
+    later. Those, and otherwise the original ones, are checked against the root.
+    """
+    leaves = docs.select("doc_id", "lang", document_digest().alias("leaf")).join(found, "doc_id", "left")
+    proven = merkle.prove(leaves, "leaf", "lang", "doc_id")
+    checked = merkle.fold(F.coalesce("row.found_leaf", "row.leaf"), F.col("proof"))
+    return (proven.select("row.doc_id", "row.leaf", "subroot", "root",
+                          F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), checked.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
