@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewatch.llm import (chatformat, decontaminate, langid, linededup, mainhtml, merkle, mixing, quality, sharding, simhash, substrings,
-                           warc)
+                           vectorcode, warc)
+from carewatch.llm.staging import staged
 from carewatch.sources.tables import table_path
 
 SHARDS = 24
@@ -134,3 +135,13 @@ def manifest_proofs(docs: DataFrame, found: DataFrame) -> DataFrame:
     return (proven.select("row.doc_id", "row.leaf", "subroot", "root",
                           F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), checked.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compressed code of every embedding, with its error and that of all embeddings of its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = vectorcode.compress(vectors, "embedding", "vec_id")
+    coded = staged(coded.select("row.vec_id", "row.label", "code", "error"), "codes")
+    of_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(of_label, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")))
