@@ -135,6 +135,22 @@ def late_observations(observations: DataFrame) -> DataFrame:
             .select("seq", "batch_id", "card_id", "block", "gateway_id", "zone", "event_ts", "newest_ts"))
 
 
+def ignored_sightings(sightings: DataFrame, cards: DataFrame, gateways: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every message and card that moved no position, with the first reason that applies.
+
+    ``accepted`` holds the seq and card_id of accepted observations. Reasons:
+    'unknown_card', 'ordinary_card', 'unknown_reader', 'bad_time', 'late'.
+    """
+    seen = sightings.dropDuplicates(["seq", "card_id"]).join(accepted.select("seq", "card_id"), ["seq", "card_id"], "left_anti")
+    monitored = cards.groupBy("card_id").agg(F.max(F.col("card_class") == 0).alias("monitored"))
+    readers = gateways.select("gateway_id").distinct().withColumn("registered", F.lit(True))
+    reason = (F.when(F.col("monitored").isNull(), "unknown_card").when(~F.col("monitored"), "ordinary_card")
+              .when(F.col("registered").isNull(), "unknown_reader")
+              .when(device_time_reason(F.col("device_time")).isNotNull(), "bad_time").otherwise("late"))
+    return (seen.join(monitored, "card_id", "left").join(readers, "gateway_id", "left")
+            .select("seq", "card_id", "gateway_id", "arrival_ts", "device_time", reason.alias("reason")))
+
+
 def position_state(observations: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Each accepted observation paired with the key's previous accepted one.
 

@@ -261,6 +261,15 @@ def seed_household_state(roster: DataFrame, ticks: TickRange) -> DataFrame:
                          (F.lit(ticks.end - ticks.start) > ticks.k).alias("silent_at_end"))
 
 
+def enrolled(state: DataFrame, roster: DataFrame, ticks: TickRange) -> DataFrame:
+    """The state table under a changed roster: households that left are forgotten, new ones are seeded at the first tick."""
+    seeds = seed_household_state(roster, ticks)
+    known = state.select("household", F.struct(*[c for c in seeds.columns if c != "household"]).alias("known"))
+    return seeds.join(known, "household", "left").select(
+        "household", *[F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")).alias(c)
+                       for c in seeds.columns if c != "household"])
+
+
 def never_reporting(roster: DataFrame, hh_activity: DataFrame) -> DataFrame:
     """Roster households with no attributed activity at all."""
     return (roster.select("household", "n_devices")

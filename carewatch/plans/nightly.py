@@ -35,7 +35,11 @@ def messages_by_day(spark: SparkSession, decoded: DataFrame, table_dir: str) ->
 
 
 def run_day(src: Inputs, messages: DataFrame, store: str, day: dt.date, ticks: ia.TickRange = DEFAULT_TICKS) -> None:
-    """Run both jobs for one day. Raises if the run before it has not finished."""
+    """Run both jobs for one day. Raises if the run before it has not finished.
+
+    Households follow the device lists as they are now: one that is new counts
+    as active at the day's first tick, one that left is forgotten.
+    """
     spark, today = src.spark, messages.where(F.col("day") == day)
     earlier = [name for name in subfolders(spark, store) if name < day.isoformat()]
     if earlier:
@@ -54,7 +58,7 @@ def run_day(src: Inputs, messages: DataFrame, store: str, day: dt.date, ticks: i
     if ticks.start * ticks.interval_s <= start_s <= ticks.end * ticks.interval_s:
         todays = replace(ticks, start=start_s // ticks.interval_s, end=(start_s + DAY_S) // ticks.interval_s - 1)
         activity = ia.household_activity(ia.device_activity(today, ticks.interval_s), src.devices)
-        timeline = ia.continued_timeline(households, activity, todays)
+        timeline = ia.continued_timeline(ia.enrolled(households, src.roster, todays), activity, todays)
         households = ia.household_state(timeline, todays)
         alarms = alarm_feed(geofence, ia.inactivity_envelope(ia.inactivity_alarms(timeline, todays)))
 
@@ -64,13 +68,14 @@ def run_day(src: Inputs, messages: DataFrame, store: str, day: dt.date, ticks: i
         list(pool.map(lambda name: write_version(tables[name], f"{store}/{day.isoformat()}/{name}"), tables))
 
 
-def run_days(spark: SparkSession, folder: str, store: str, ticks: ia.TickRange = DEFAULT_TICKS) -> list[str]:
-    """One run for each day with messages or ticks, in order; returns the runs' folders."""
+def run_days(spark: SparkSession, folder: str, store: str, ticks: ia.TickRange = DEFAULT_TICKS,
+             until: dt.date = dt.date.max) -> list[str]:
+    """One run for each day with messages or ticks up to ``until``, in order; returns the runs' folders."""
     src = inputs(spark, folder)
     messages = messages_by_day(spark, src.decoded, fresh_subdir(spark, "messages-by-day"))
     days = {row.day for row in messages.select("day").distinct().collect() if row.day}
     first, last = (tick * ticks.interval_s // DAY_S for tick in (ticks.start, ticks.end))
-    days = sorted(days | {EPOCH + dt.timedelta(days=n) for n in range(first, last + 1)})
+    days = sorted(day for day in days | {EPOCH + dt.timedelta(days=n) for n in range(first, last + 1)} if day <= until)
     for day in days:
         run_day(src, messages, store, day, ticks)
     return [f"{store}/{day.isoformat()}" for day in days]
