@@ -56,30 +56,28 @@ class TableJob:
         name = f"{micro_batch:09d}"
         run, before = f"{self.store}/{name}", [r for r in self.runs() if r < name]
         first, state = self.first, self.start
-        seen, waiting = deliveries.no_spans(self.spark), None
+        # The new rows belong to the stream's own session, and so must what is joined to them.
+        session = rows.sparkSession
+        at = bucket(F.col("arrival_ts"), self.interval_s)
+        arrived = decode.classified_positions(rows.where(at >= self.first)).drop("value")
+        seen = deliveries.no_spans(self.spark)
         if before:
             old = f"{self.store}/{before[-1]}"
             first = read_latest(self.spark, f"{old}/progress").first().next
             seen, state = read_latest(self.spark, f"{old}/seen"), read_latest(self.spark, f"{old}/{self.state}")
-            waiting = read_latest(self.spark, f"{old}/inbox").where(bucket(F.col("arrival_ts"), self.interval_s) >= first)
-
-        # The stream's own session writes the new rows; everything else runs in the job's session, which plans adaptively.
-        begun = bucket(F.col("arrival_ts"), self.interval_s) >= self.first
-        arrived = self.spark.read.parquet(write_version(
-            decode.classified_positions(rows.where(begun)).drop("value"), f"{run}/arrived"))
-        fresh = deliveries.unseen(arrived, seen)
-        inbox = self.spark.read.parquet(write_version(
-            fresh if waiting is None else fresh.unionByName(waiting), f"{run}/inbox"))
-        newest = inbox.agg(F.max(bucket(F.col("arrival_ts"), self.interval_s))).first()[0]
+            arrived = deliveries.unseen(arrived, read_latest(session, f"{old}/seen")).unionByName(
+                read_latest(session, f"{old}/inbox").where(at >= first))
+        inbox = self.spark.read.parquet(write_version(arrived, f"{run}/inbox"))
+        newest = inbox.agg(F.max(at)).first()[0]
         closed = first - 1 if newest is None else max(first - 1, newest - 1)
         if self.last is not None:
             closed = min(closed, self.last)
 
         tables = {self.state: state}
         if closed >= first:
-            ready = inbox.where(F.col("reason").isNull() & (bucket(F.col("arrival_ts"), self.interval_s) <= closed))
+            ready = inbox.where(F.col("reason").isNull() & (at <= closed))
             tables = self.step(ready.select(*decode.DECODED_COLUMNS), state, first, closed)
-        tables["seen"] = deliveries.with_positions(seen, arrived)
+        tables["seen"] = deliveries.with_positions(seen, inbox)
         with ThreadPoolExecutor(len(tables)) as pool:
             list(pool.map(lambda table: write_version(tables[table], f"{run}/{table}"), tables))
         progress = self.spark.createDataFrame([(first, closed + 1)], "first long, next long")
