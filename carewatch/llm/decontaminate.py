@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewatch.llm.automaton import WORD_BYTES, WindowAutomaton, word_list
-from carewatch.llm.staging import staged, text_session, with_fields
+from carewatch.llm.staging import keeping_columns, staged, text_session, with_fields
 
 #: Item words in one automaton, about 1 KB of memory each.
 AUTOMATON_WORDS = 100_000
@@ -118,11 +118,15 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", win
     the others lose every run of more than ``longest`` adjacent hit words and
     keep the rest.
     """
-    kept = mark_hits(docs, items, text_col, window, **names).where(~is_contaminated(coverage))
+    return keeping_columns(docs, [text_col], lambda rows: _clean(
+        mark_hits(rows, items, text_col, window, **names).where(~is_contaminated(coverage)), text_col, longest))
+
+
+def _clean(kept: DataFrame, text_col: str, longest: int | None) -> DataFrame:
     if longest is not None:
         cut = F.udf(lambda text, positions: cut_spans(text, long_runs(positions or [], longest)), "string")
         # Only texts that may lose words are handed to Python.
         hit = F.size("hit_words") > longest
         kept = kept.withColumn(text_col, F.when(hit, cut(F.when(hit, F.col(text_col)), F.when(hit, F.col("hit_words"))))
                                .otherwise(F.col(text_col)))
-    return kept.select(*docs.columns)
+    return kept

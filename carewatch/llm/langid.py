@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewatch.llm.staging import text_session, with_fields
+from carewatch.llm.staging import keeping_columns, text_session, with_fields
 from carewatch.llm.textbytes import pieces, utf8_values
 
 BUCKET_BITS = 15
@@ -98,19 +98,23 @@ def _features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, rows: int) -> list[tuple]:
-    """About ``rows`` labelled texts as features, spread over the languages.
+    """About ``rows`` different labelled texts as features, spread over the languages.
 
     Texts are picked by a hash of their content, so reruns pick the same ones.
+    Copies count once: they neither crowd out other texts nor keep a language
+    that consists of few texts from being picked.
     The features are made on the executors, and a text has no more of them
     than there are buckets.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text"))
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(different.alias("n")).collect()}
     if not counts:
         return []
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, rows / len(counts) / n)])
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    picked = picked.groupBy("lang", F.xxhash64("text").alias("same")).agg(F.first("text").alias("text")).select("text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +180,11 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: i
     return train(labelled_sample(docs, text_col, lang_col, rows))
 
 
+def recognised(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The documents whose language is not rejected, in the columns of ``docs``."""
+    return keeping_columns(docs, [text_col], lambda rows: identify(rows, model, text_col).where("NOT rejected"))
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to ``docs``.
 

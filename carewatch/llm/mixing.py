@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carewatch.llm.staging import staged
+from carewatch.llm.staging import keeping_columns, staged
 
 #: Documents that one flight decides at a time.
 GROUP_ROWS = 5000
@@ -174,6 +174,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it is taken, in the columns of ``docs``."""
+    return keeping_columns(docs, [id_col, text_col, source_col],
+                           lambda rows: _repeated(rows, id_col, text_col, source_col, weights, most, seed))
+
+
+def _repeated(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float], most: int,
+              seed: int) -> DataFrame:
     copies = staged(mix(docs, id_col, text_col, source_col, weights, most, seed)
                     .select(F.col("row_key").alias("mix_key"), F.col("copies").alias("mix_copies")).distinct(),
                     "document-copies")

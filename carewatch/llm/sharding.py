@@ -142,9 +142,12 @@ def shuffle_into_shards(df: DataFrame, order: list[Column], shards: int, seed: i
     Null keys are ordinary values. Columns of ``df`` named ``shard`` or
     ``slot`` are replaced. An empty table stays empty.
     """
-    rows = number_rows(df.drop("shard", "slot"), order, "shuffle_number")
-    place = Permutation(df.count(), seed).column(F.col("shuffle_number"))
-    return (rows.withColumn("shuffle_number", place)
-            .withColumn("shard", F.pmod("shuffle_number", F.lit(shards)).cast("int"))
-            .withColumn("slot", F.call_function("div", F.col("shuffle_number"), F.lit(shards)))
-            .drop("shuffle_number"))
+    number = "shuffle_number"
+    while any(c.startswith(number) for c in df.columns):
+        number = f"_{number}"
+    rows = number_rows(df.drop("shard", "slot"), order, number)
+    place = Permutation(df.count(), seed).column(F.col(number))
+    return (rows.withColumn(number, place)
+            .withColumn("shard", F.pmod(number, F.lit(shards)).cast("int"))
+            .withColumn("slot", F.call_function("div", F.col(number), F.lit(shards)))
+            .drop(number))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewatch.llm.components import connected_components
-from carewatch.llm.staging import staged, text_session
+from carewatch.llm.staging import keeping_columns, staged, text_session
 
 BITS = 64
 SEED = 42
@@ -208,6 +208,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text. Of rows that share both, the one with the smallest other columns
     stays. Only the keys of rows are joined with the texts.
     """
+    return keeping_columns(docs, [id_col, text_col], lambda rows: _one_of_each_group(rows, id_col, text_col, shingle_words, distance))
+
+
+def _one_of_each_group(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, distance: int) -> DataFrame:
     names, key = docs.columns, ["row_hash", "row_check"]
     keyed = docs.withColumns({"row_hash": F.xxhash64(id_col, text_col), "row_check": F.hash(id_col, text_col)})
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), *key)

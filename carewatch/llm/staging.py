@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carewatch.session import fresh_subdir
@@ -33,6 +36,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keeping_columns(docs: DataFrame, used: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` to the columns ``used``; returns its rows in the columns of ``docs``.
+
+    All other columns travel in one struct, so that working columns may have
+    any name without replacing one of them.
+    """
+    others = [c for c in docs.columns if c not in used]
+    packed = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns")] if others else []
+    done = work(docs.select(*[F.col(f"`{c}`") for c in used], *packed))
+    return done.select(*[F.col(f"`{c}`") if c in used else F.col(f"other_columns.`{c}`").alias(c) for c in docs.columns])
+
+
 def with_fields(schema: StructType, added: str) -> StructType:
     """A schema with further fields, given as in SQL."""
     return StructType(schema.fields + StructType.fromDDL(added).fields)

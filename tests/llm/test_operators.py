@@ -355,3 +355,13 @@ def test_archive_round_trip(spark, monkeypatch):
     assert archive.lookup("http://nowhere.org/") == []
     nothing = warc.write_archive(pages.limit(0), warc.new_archive(spark))
     assert nothing.captures().count() == 0
+
+
+def test_a_language_of_copies_is_learned(spark):
+    """All German rows are copies of one text, and outnumber the others. The texts are made up."""
+    rng = random.Random(3)
+    german = "der Fluss liegt ruhig unter dem Fenster und niemand spricht über das Wetter"
+    rows = [(" ".join(rng.choices(WORDS, k=30)), "en") for _ in range(300)] + [(german, "de")] * 3000
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    sample = langid.labelled_sample(docs, "text", "lang", 100)
+    assert sum(lang == "de" for lang, _, _ in sample) == 1 and 20 < len(sample) < 100

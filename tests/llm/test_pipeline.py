@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 from carewatch.llm import queries
@@ -13,6 +15,21 @@ def test_stages_keep_the_columns(spark, tables_dir):
         assert stage(spark, docs, tables_dir).columns == docs.columns
 
 
+def test_stages_leave_clashing_columns_alone(spark, small_dir):
+    """The further columns have names that the operators use for their own work."""
+    names = ("score", "has_letter", "lang_pred", "rejected", "row_hash", "row_check", "n_words", "hit_words", "mix_key",
+             "mix_copies", "shuffle_number", "shuffle_number_group", "other.columns")
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns(
+        {name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for _, stage in corpus_pipeline.STAGES:
+        for table in (docs, docs.limit(0)):
+            kept = stage(spark, table, small_dir)
+            assert kept.columns[:len(docs.columns)] == docs.columns
+            rows = kept.select("doc_id", *[F.col(f"`{name}`") for name in names]).collect()
+            assert bool(rows) == (table is docs)
+            assert all(r[i] == f"{name}{r[0]}" for r in rows for i, name in enumerate(names, 1))
+
+
 def test_benchmark_passages_are_cut_from_documents_that_stay(spark, tmp_path):
     """The texts are made up for the test."""
     passage, short = " ".join(f"q{i}" for i in range(15)), "alpha beta"
