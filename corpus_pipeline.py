@@ -1,8 +1,10 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes the session, the documents its predecessor kept and the folder
-of input tables, and returns documents in the same columns. The last one adds
-``shard`` and ``slot``.
+of input tables, and returns documents in the same columns, whatever further
+columns they have. The last one adds ``shard`` and ``slot`` and replaces columns
+of these names. Nulls, ties and repeated rows are handled as the operators
+state; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ BENCHMARK_WORDS = 12
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language is not recognised."""
-    return langid.identify(docs, langid.fit(docs)).where("NOT rejected").select(*docs.columns)
+    return langid.recognised(docs, langid.fit(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +44,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Shuffle the documents into shards of equal length."""
-    order = [F.col("doc_id"), F.xxhash64(*[c for c in docs.columns if c != "doc_id"])]
+    order = [F.col("doc_id"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if c != "doc_id"])]
     return sharding.shuffle_into_shards(docs, order, SHARDS)
 
 
