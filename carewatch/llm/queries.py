@@ -16,6 +16,8 @@ from carewatch.llm.staging import staged
 from carewatch.sources.tables import table_path
 
 SHARDS = 24
+#: Characters from which a line may hold a whole passage: about three lines of print.
+LONG_LINE = 200
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,7 +86,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of three lines or more that came before."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return linededup.drop_repeated_passages(docs).select("doc_id", "n_lines", "n_removed", "text")
+    return linededup.drop_repeated_passages(docs, long_line=LONG_LINE).select("doc_id", "n_lines", "n_removed", "text")
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

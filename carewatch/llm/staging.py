@@ -36,8 +36,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keeping_columns(docs: DataFrame, used: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``work`` to the columns ``used``; returns its rows in the columns of ``docs``.
+def keeping_columns(docs: DataFrame, used: Sequence[str], work: Callable[[DataFrame], DataFrame],
+                    added: Sequence[str] = ()) -> DataFrame:
+    """Apply ``work`` to the columns ``used``; returns its rows in the columns of ``docs``, and those that it added.
 
     All other columns travel in one struct, so that working columns may have
     any name without replacing one of them.
@@ -45,7 +46,7 @@ def keeping_columns(docs: DataFrame, used: Sequence[str], work: Callable[[DataFr
     others = [c for c in docs.columns if c not in used]
     packed = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns")] if others else []
     done = work(docs.select(*[F.col(f"`{c}`") for c in used], *packed))
-    return done.select(*[F.col(f"`{c}`") if c in used else F.col(f"other_columns.`{c}`").alias(c) for c in docs.columns])
+    return done.select(*[F.col(f"`{c}`") if c in used else F.col(f"other_columns.`{c}`").alias(c) for c in docs.columns], *added)
 
 
 def with_fields(schema: StructType, added: str) -> StructType:

@@ -206,7 +206,7 @@ def without_passages(texts):
 
 
 def passages_left(docs):
-    rows = linededup.drop_repeated_passages(docs).select("doc_id", "text", "n_lines", "n_removed").collect()
+    rows = linededup.drop_repeated_passages(docs, long_line=200).select("doc_id", "text", "n_lines", "n_removed").collect()
     return [tuple(r[1:]) for r in sorted(rows, key=lambda r: r[0])]
 
 
@@ -224,7 +224,11 @@ def test_repeated_passages_in_few_lines(spark):
              f"a\n{long}\nb\nc", f"d\n{long}\ne\nf", "a\nb\nd"]
     want = without_passages(texts)
     assert [w[0] for w in want] == [*texts[:1], "", *texts[2:4], "Own.\n" + five + "Last.", texts[5], "d\ne\nf", texts[7]]
-    assert passages_left(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("covered_key", F.lit("own"))
+    assert passages_left(docs) == want
+    plain = linededup.drop_repeated_passages(docs)
+    assert plain.where("covered_key = 'own'").orderBy("doc_id").select("text").collect() == [
+        ("" if text == texts[0] and i else text,) for i, text in enumerate(texts)]
 
 
 def test_quality_counts(docs, empty, odd, texts):
