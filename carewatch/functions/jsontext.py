@@ -15,11 +15,39 @@ from pyspark.sql import functions as F
 
 # The four white-space characters RFC 8259 allows around tokens.
 JSON_WHITESPACE = " \t\n\r"
+# A string, or a number that stands where a value may stand. Strings are
+# matched whole, so that numbers inside them are left alone.
+STRING_OR_NUMBER = (r'("(?:[^"\\]++|\\.)*+")'
+                    r"|(?<=[:,\[ \t\n\r])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\n\r]*+[,\]}])")
+# No JSON text holds this character as it is.
+MARK = "\x01"
 
 
 def parse_json(value: Column) -> Column:
     """VARIANT of ``[value, hash]``, or null when that is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+    return _parse_with_hash(value, value)
+
+
+def parse_json_exactly(value: Column) -> Column:
+    """Like ``parse_json`` for valid JSON, but numbers become strings that keep
+    their text, as in ``1.50`` or ``1e3``. It costs more than twice as much."""
+    marked = F.regexp_replace(value, STRING_OR_NUMBER, f"$1{MARK}$2{MARK}")
+    quoted = F.replace(F.replace(marked, F.lit(MARK * 2), F.lit("")), F.lit(MARK), F.lit('"'))
+    return _parse_with_hash(quoted, value)
+
+
+def _parse_with_hash(text: Column, value: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+
+
+def may_be_number(text: Column) -> Column:
+    """Whether the text that ``field_text`` gave may come from a JSON number."""
+    return text.rlike(r"^-?[0-9][0-9.]*(?:E-?[0-9]+)?$")
+
+
+def may_list_numbers(value: Column) -> Column:
+    """False when no array in a JSON text has a number as an element."""
+    return value.rlike(r"[\[,][ \t\n\r]*-?[0-9]")
 
 
 def json_shape(value: Column, parsed: Column) -> Column:
@@ -42,8 +70,8 @@ def _inner(path: str) -> str:
 
 
 def field_text(parsed: Column, path: str) -> Column:
-    """Text of the value at a JSON path: strings as is, numbers and literals
-    as their text, objects and arrays as compact JSON; null when absent or
+    """Text of the value at a JSON path: strings as is, literals as their text,
+    numbers in their shortest form (``parse_json_exactly`` keeps theirs), objects and arrays as compact JSON; null when absent or
     JSON null. Field names match case exactly."""
     return F.try_variant_get(parsed, _inner(path), "string")
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from carewatch.functions import jsontext
 
+#: Where the fields of a message stand in it.
+FIELD_PATHS = {"deveui": "$.deveui", "app_id": "$.appId", "msg_type": "$.dataDecode.type", "device_time": "$.timestamp"}
+CARD_IDS_PATH = "$.dataDecode.values.ids"
 DECODED_COLUMNS = ["seq", "arrival_ts", "device_id", "app_id", "msg_type", "device_time", "card_ids"]
 
 
@@ -30,12 +33,9 @@ def classify(uplinks: DataFrame, with_attributes: bool = False) -> DataFrame:
     fields = parsed.select(
         "seq", "arrival_ts", "value",
         jsontext.json_shape(F.col("value"), doc).alias("shape"),
-        jsontext.field_text(doc, "$.deveui").alias("deveui"),
-        jsontext.field_text(doc, "$.appId").alias("app_id"),
-        jsontext.field_text(doc, "$.dataDecode.type").alias("msg_type"),
-        jsontext.field_text(doc, "$.timestamp").alias("device_time"),
-        jsontext.field_text_array(doc, "$.dataDecode.values.ids").alias("card_ids"),
+        *_fields(doc),
         *([jsontext.top_level_fields(doc).alias("attributes")] if with_attributes else []))
+    fields = _with_number_text(fields)
     shape = F.col("shape")
     reason: Column = (F.when(shape == "null", F.lit("null"))
                       .when(shape == "not_json", F.lit("not_json"))
@@ -48,6 +48,30 @@ def classify(uplinks: DataFrame, with_attributes: bool = False) -> DataFrame:
         *(["attributes"] if with_attributes else []))
 
 
+def _fields(doc: Column) -> list[Column]:
+    """The fields of a parsed message as text."""
+    return [*(jsontext.field_text(doc, path).alias(name) for name, path in FIELD_PATHS.items()),
+            jsontext.field_text_array(doc, CARD_IDS_PATH).alias("card_ids")]
+
+
+def _with_number_text(fields: DataFrame) -> DataFrame:
+    """Give fields that were sent as numbers the text they were sent with.
+
+    Only messages with such a field are parsed again, so the usual message,
+    whose ids are strings, costs one parse.
+    """
+    numeric = F.col("card_ids").isNotNull() & jsontext.may_list_numbers(F.col("value"))
+    for name in FIELD_PATHS:
+        numeric = numeric | jsontext.may_be_number(F.col(name))
+    # A lambda binds the second parse, so that it runs once for all fields.
+    again = F.transform(F.array(jsontext.parse_json_exactly(F.col("value"))), lambda doc: F.struct(*_fields(doc)))[0]
+    exact = F.when(F.coalesce(numeric, F.lit(False)) & (F.col("shape") == "object"), again)
+    names = [*FIELD_PATHS, "card_ids"]
+    return fields.withColumn("exact", exact).select(
+        *(F.when(F.col("exact").isNull(), F.col(c)).otherwise(F.col(f"exact.{c}")).alias(c) if c in names else F.col(c)
+          for c in fields.columns))
+
+
 def classified_positions(uplinks: DataFrame, with_attributes: bool = False) -> DataFrame:
     """``classify`` output with one row per log position.
 

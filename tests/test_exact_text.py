@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carewatch.functions import jsontext, text, timecols
-from carewatch.operators import traffic
+from carewatch.operators import decode, traffic
 from carewatch.session import fresh_subdir
 from carewatch.sources import versions
 
@@ -30,6 +30,24 @@ def test_text_after_a_message_is_no_json(spark):
     assert found[0]["a"] == "1"
 
 
+NUMBERS = [("1.50", "1.50"), ("1e3", "1e3"), ("-0", "-0"), ("12", "12"), ("100000000000000000000000000000000000000000.10",
+           "100000000000000000000000000000000000000000.10"), ('"1.50"', "1.50"), ('"a, 1.50, \\"2\\","', 'a, 1.50, "2",'),
+           ("true", "true"), (" 7.0 ", "7.0"), ("1E+2", "1E+2")]
+
+
+def test_numbers_keep_the_text_they_were_sent_with(spark):
+    values = [f'{{"appId":"A","deveui":{n},"timestamp":{n},"snr":3.20,"dataDecode":{{"values":{{"ids":[{n},null,"x"]}}}}}}'
+              for n, _ in NUMBERS] + ['{"appId":"A","deveui":01.50}', '{"appId":"A","deveui":1,1.50:2}']
+    log = spark.createDataFrame(list(enumerate(values)), "seq long, value string").withColumn(
+        "arrival_ts", F.timestamp_seconds(F.lit(0)))
+    found = {r["seq"]: r for r in decode.decoded_messages(log).collect()}
+    assert sorted(found) == list(range(len(NUMBERS)))
+    for seq, (_, text_sent) in enumerate(NUMBERS):
+        row = found[seq]
+        assert (row["device_id"], row["device_time"], row["card_ids"]) == (
+            text_sent.lower(), text_sent, [text_sent, None, "x"])
+
+
 @pytest.mark.parametrize("end", ["\r", "\n", "\r\n"])
 def test_line_ends_belong_to_the_last_field(spark, end):
     row = spark.range(1).select(
