@@ -264,10 +264,12 @@ def seed_household_state(roster: DataFrame, ticks: TickRange) -> DataFrame:
 def enrolled(state: DataFrame, roster: DataFrame, ticks: TickRange) -> DataFrame:
     """The state table under a changed roster: households that left are forgotten, new ones are seeded at the first tick."""
     seeds = seed_household_state(roster, ticks)
-    known = state.select("household", F.struct(*[c for c in seeds.columns if c != "household"]).alias("known"))
-    return seeds.join(known, "household", "left").select(
-        "household", *[F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")).alias(c)
-                       for c in seeds.columns if c != "household"])
+    row = F.struct(*[c for c in seeds.columns if c != "household"]).alias("row")
+    both = (seeds.select("household", row, F.lit(False).alias("known"))
+            .unionByName(state.select("household", row, F.lit(True).alias("known"))))
+    # Grouped and not joined: a running job does this all the time, and a join may send a table to all executors each time.
+    return (both.groupBy("household").agg(F.max_by("row", "known").alias("row"), F.min("known").alias("left"))
+            .where(~F.col("left")).select("household", "row.*"))
 
 
 def never_reporting(roster: DataFrame, hh_activity: DataFrame) -> DataFrame:
