@@ -145,7 +145,8 @@ def inactivity_job(spark: SparkSession, store: str, devices: Lists, ticks: ia.Ti
         alarms = []
         for start, end, part, (registry,) in _parts(messages, first, last, ticks.interval_s, devices):
             now = replace(ticks, start=start, end=end)
-            activity = ia.household_activity(ia.device_activity(part, ticks.interval_s), registry)
+            # Merged, as every micro-batch would otherwise send the device list through the driver.
+            activity = ia.household_activity(ia.device_activity(part, ticks.interval_s), registry.hint("merge"))
             timeline = ia.continued_timeline(ia.enrolled(table, registry.select("household").distinct(), now), activity, now)
             table = ia.household_state(timeline, now)
             alarms.append(ia.inactivity_alarms(timeline, now))

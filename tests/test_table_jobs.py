@@ -107,3 +107,15 @@ def test_households_that_join_or_leave_while_the_job_runs(spark, tmp_path):
     before = _rows(job.written("alarms"))
     job(day(4), int(job.runs()[-1]))  # the last micro-batch again, as after a failure
     assert _rows(job.written("alarms")) == before
+
+
+def test_live_households_need_no_table_on_all_executors(spark, tmp_path):
+    """Small tables, which Spark would send through the driver in every micro-batch if it could."""
+    ticks = ia.TickRange()
+    devices = spark.range(9).selectExpr("id AS line_id", "concat('mc-', id) AS device_id", "concat('h', id) AS household", "'mc' AS sensor_type")
+    job = tj.inactivity_job(spark, str(tmp_path), lists.unchanged(devices), ticks)
+    messages = spark.range(9).selectExpr("id AS seq", f"timestamp_seconds({ticks.start * 3600}) AS arrival_ts", "concat('mc-', id) AS device_id",
+                                         "'APP_DOOR' AS app_id")
+    for table in ("households", "alarms"):
+        plan = job.step(messages, job.start, ticks.start, ticks.start)[table]._jdf.queryExecution().sparkPlan().toString()
+        assert "Join" in plan and "Broadcast" not in plan
