@@ -26,11 +26,13 @@ from carewatch.sources.versions import latest_path, read_latest, subfolders, wri
 
 DAY_S = 86400
 EPOCH = dt.date(1970, 1, 1)
+PARTS_PER_DAY = 16
 
 
 def messages_by_day(spark: SparkSession, decoded: DataFrame, table_dir: str) -> DataFrame:
     """Write decoded messages partitioned by UTC arrival day, so that a run reads only its own."""
-    dated = decoded.withColumn("day", utc_day(F.col("arrival_ts"))).repartitionByRange("day", "seq")
+    # By hash, as a range would be drawn from a sample, for which every message is decoded once more.
+    dated = decoded.withColumn("day", utc_day(F.col("arrival_ts"))).repartition("day", F.pmod(F.xxhash64("seq"), F.lit(PARTS_PER_DAY)))
     return spark.read.schema(dated.schema).parquet(write_version(dated, table_dir, ("day",)))
 
 

@@ -64,3 +64,16 @@ def test_households_follow_the_device_lists(spark, tmp_path):
     got = {(r.extend["address"], r.alarm_time // 3_600_000 - 1 - ticks.start)
            for day in days for r in read_latest(spark, f"{store}/{day}/alarms").collect()}
     assert got == {("silent", t) for t in range(27, 96, 3)} | {("new", t) for t in range(51, 96, 3)}
+
+
+def test_messages_are_decoded_once_for_all_days(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def decoded(seq):
+        calls.add(1)
+        return str(seq)
+
+    rows = spark.range(1000, numPartitions=4).select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 300).alias("arrival_ts"), F.udf(decoded, "string")("id").alias("text"))
+    assert nightly.messages_by_day(spark, rows, str(tmp_path / "days")).count() == 1000
+    assert calls.value == 1000
