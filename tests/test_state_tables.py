@@ -42,3 +42,11 @@ def test_state_sizes(spark):
                SimpleNamespace(batchId=1, stateOperators=[])]
     found = state_sizes(spark, "job", SimpleNamespace(recentProgress=reports)).collect()
     assert sorted(map(tuple, found)) == [("job", 0, 0, "dedupe", 3, 10, 7), ("job", 0, 1, "own", 2, 10, 0)]
+
+
+def test_state_sizes_count_keys_that_share_a_row(spark):
+    step = SimpleNamespace(operatorName="applyInPandasWithState", numRowsTotal=1, memoryUsedBytes=10, customMetrics={})
+    reports = [SimpleNamespace(batchId=n, stateOperators=[step], observedMetrics=metrics) for n, metrics in enumerate(
+        [{"state": SimpleNamespace(new_keys=5)}, {"state": SimpleNamespace(new_keys=2)}, {}])]
+    found = state_sizes(spark, "job", SimpleNamespace(recentProgress=reports)).collect()
+    assert sorted((r.micro_batch, r.n_keys) for r in found) == [(0, 5), (1, 7), (2, 7)]
