@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carewatch.functions import jsontext, text, timecols
-from carewatch.operators import decode, traffic
+from carewatch.operators import decode, geofence as g, traffic
 from carewatch.session import fresh_subdir
 from carewatch.sources import versions
+from carewatch.streaming.ingest_stream import wanted_messages
 
 SHAPES = [('{"a":1}', "object"), (' \t{"a":{}}\r\n', "object"), ('{"a":1}}', "not_json"), ('{"a":1} {"a":2}', "not_json"),
           ('{"a":1}] [{"a":2}', "not_json"), ('{"a":1},{"a":2}', "not_json"), ('{"a":1},2', "not_json"), ("[1]", "other"),
@@ -69,3 +70,18 @@ def test_messages_without_a_type_count_as_not_positioning(spark):
     rows = spark.sql("SELECT 1L seq, timestamp'2026-03-02 00:00:00' arrival_ts, CAST(NULL AS string) reason, "
                      "'APP_FENCE' app_id, CAST(NULL AS string) msg_type")
     assert traffic.batch_sizes(rows).first()["n_positioning"] == 0
+
+
+def test_messages_are_picked_by_their_text_before_they_are_parsed(spark):
+    """An id may be written with escapes; a text that lacks it is never parsed."""
+    def message(app, kind, ids='"c1"'):
+        return f'{{"deveui":"d","appId":"{app}","dataDecode":{{"type":"{kind}","values":{{"ids":[{ids}]}}}}}}'
+    values = [message("APP_FENCE", "定位"), message("\\u0041PP_FENCE", "定位"), message("APP_FENCE", "\\u5b9a位", "1.50"),
+              message("APP_FENCE", "状态"), message("APP_METER", "定位"), message("APP_FENCE", "定位", "2.50"), None,
+              message("APP_FENCE", "定位", "3.50").replace('"ids"', '"\\u0069ds"').replace("}}}", '}},"ids":0}')]
+    log = spark.createDataFrame(list(enumerate(values)), "seq long, value string").withColumn("arrival_ts", F.timestamp_seconds(F.lit(0)))
+    wanted = (F.col("app_id") == g.FENCE_APP) & (F.col("msg_type") == g.POSITION_TYPE)
+    found = {r.seq: r.card_ids for r in wanted_messages(log, wanted, g.SIGHTING_TEXTS).collect()}
+    assert found == {0: ["c1"], 1: ["c1"], 2: ["1.50"], 5: ["2.50"], 7: ["3.50"]}
+    parsed = log.where(jsontext.may_hold(F.col("value"), g.SIGHTING_TEXTS))
+    assert {r.seq for r in parsed.collect()} == set(found)
