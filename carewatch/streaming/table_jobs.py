@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carewatch.functions.jsontext import may_hold
 from carewatch.functions.timecols import bucket
 from carewatch.operators import decode, deliveries
 from carewatch.operators import geofence as g
@@ -51,6 +52,8 @@ class TableJob:
     start: DataFrame
     step: Step
     last: int | None = None
+    #: Strings that every message of the job holds, see ``jsontext.may_hold``.
+    named: tuple[tuple[str, ...], ...] = (("",),)
 
     def __call__(self, rows: DataFrame, micro_batch: int) -> None:
         name = f"{micro_batch:09d}"
@@ -59,7 +62,9 @@ class TableJob:
         # The new rows belong to the stream's own session, and so must what is joined to them.
         session = rows.sparkSession
         at = bucket(F.col("arrival_ts"), self.interval_s)
-        arrived = decode.classified_positions(rows.where(at >= self.first)).drop("value")
+        # Messages of other jobs tell the time and their position, so they stay, but their text is not parsed.
+        text = F.when(may_hold(F.col("value"), self.named), F.col("value"))
+        arrived = decode.classified_positions(rows.where(at >= self.first).withColumn("value", text)).drop("value")
         seen = deliveries.no_spans(self.spark)
         if before:
             old = f"{self.store}/{before[-1]}"
@@ -130,7 +135,7 @@ def geofence_job(spark: SparkSession, store: str, cards: Lists, gateways: Lists,
                 "ignored": reduce(DataFrame.unionByName, [g.ignored_sightings(*part, moved) for part in parts]),
                 "positions": g.merge_position_table(table, moved)}
     return TableJob(spark, f"{store}/runs", interval_s, first_batch, "positions",
-                    g.empty_position_table(spark) if positions is None else positions, step)
+                    g.empty_position_table(spark) if positions is None else positions, step, named=g.SIGHTING_TEXTS)
 
 
 def inactivity_job(spark: SparkSession, store: str, devices: Lists, ticks: ia.TickRange,
@@ -154,7 +159,7 @@ def inactivity_job(spark: SparkSession, store: str, devices: Lists, ticks: ia.Ti
         return {"alarms": raised, "counts": ia.alarm_counts(raised, replace(ticks, start=first, end=last)), "households": table}
 
     start = ia.seed_household_state(spark.createDataFrame([], "household string"), ticks) if households is None else households
-    return TableJob(spark, f"{store}/runs", ticks.interval_s, ticks.start, "households", start, step, ticks.end)
+    return TableJob(spark, f"{store}/runs", ticks.interval_s, ticks.start, "households", start, step, ticks.end, (ia.ACTIVITY_APPS,))
 
 
 def live_households(job: TableJob, ticks: ia.TickRange) -> DataFrame:

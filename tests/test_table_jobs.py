@@ -5,6 +5,7 @@ Messages, devices and households of the small logs are made up for the tests.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import json
 from collections import Counter
@@ -17,6 +18,7 @@ from carewatch.operators import deliveries, geofence as g, inactivity as ia, reg
 from carewatch.plans import geofence
 from carewatch.plans.inputs import inputs
 from carewatch.sources import lists
+from carewatch.sources.versions import read_latest
 from carewatch.streaming import table_jobs as tj
 
 UTC = dt.timezone.utc
@@ -119,3 +121,14 @@ def test_live_households_need_no_table_on_all_executors(spark, tmp_path):
     for table in ("households", "alarms"):
         plan = job.step(messages, job.start, ticks.start, ticks.start)[table]._jdf.queryExecution().sparkPlan().toString()
         assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_messages_of_other_jobs_are_kept_unparsed(spark, tmp_path):
+    """They tell the time and their log position, but the job needs nothing of their text."""
+    job = tj.geofence_job(spark, str(tmp_path), lists.unchanged(None), lists.unchanged(None))
+    job = dataclasses.replace(job, last=-1)
+    texts = [json.dumps({"deveui": "d", "appId": app, "dataDecode": {"type": g.POSITION_TYPE}}, ensure_ascii=False)
+             for app in ("APP_METER", "APP_FENCE")]
+    job(spark.createDataFrame([(n, dt.datetime(2026, 3, 2, tzinfo=UTC), None, text) for n, text in enumerate(texts)], schemas.UPLINKS), 0)
+    inbox = read_latest(spark, f"{tmp_path}/runs/{job.runs()[0]}/inbox")
+    assert {(r.seq, r.reason, r.device_id) for r in inbox.collect()} == {(0, "null", None), (1, None, "d")}
