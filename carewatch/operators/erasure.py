@@ -19,10 +19,14 @@ def erased_messages(uplinks: DataFrame, erased: DataFrame) -> DataFrame:
     """The message log with every erased id in a text replaced by as many digits 9.
 
     Ids are found wherever they stand, also in messages that are cut short.
-    Only positions and ids are joined with the erased cards, not the texts.
+    Only positions and ids are joined with the erased cards, not the texts, and
+    of the ids only those that are as long as an erased one.
     """
     runs = F.array_distinct(F.regexp_extract_all("value", F.lit(RUN), F.lit(0)))
-    found = (uplinks.select("seq", F.explode(runs).alias("card_id")).join(erased.select("card_id").distinct(), "card_id")
+    lengths = erased.agg(F.collect_set(F.char_length("card_id")).alias("lengths"))
+    ids = F.filter("runs", lambda run: F.array_contains("lengths", F.char_length(run)))
+    found = (uplinks.select("seq", runs.alias("runs")).crossJoin(F.broadcast(lengths))
+             .select("seq", F.explode(ids).alias("card_id")).join(erased.select("card_id").distinct(), "card_id")
              .groupBy("seq").agg(F.collect_set("card_id").alias("found")))
     pieces = F.regexp_extract_all("value", F.lit(f"{RUN}|{GAP}"), F.lit(0))
     cleaned = F.array_join(F.transform(pieces, lambda piece: F.when(

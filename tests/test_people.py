@@ -47,3 +47,12 @@ def test_residents_and_how_long_they_are_away(spark):
     got = {(r.household, r.tick): (r.older_id, r.away_since and int(r.away_since.replace(tzinfo=UTC).timestamp()))
            for r in fu.alarm_residents(alarms, residents, crossings).collect()}
     assert got == {("h1", 1): ("c1", 6000), ("h1", 4): ("c1", 7300), ("h1", 7): ("c1", None), ("h2", 1): ("tbd", None)}
+
+
+def test_erased_ids_may_differ_in_length(spark):
+    """The messages are made up for the test."""
+    log = spark.createDataFrame([(1, None, None, "12 345 6789 x12"), (2, None, None, None), (3, None, None, "345,345")],
+                                "seq long, arrival_ts timestamp, msg_key string, value string")
+    for ids, want in (["12", "345"], ["99 999 6789 x12", None, "999,999"]), ([], ["12 345 6789 x12", None, "345,345"]):
+        erased = spark.createDataFrame([(i,) for i in ids], "card_id string")
+        assert [r.value for r in erasure.erased_messages(log, erased).orderBy("seq").collect()] == want
